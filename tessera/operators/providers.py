@@ -51,26 +51,48 @@ def filter_plan(doctors: DataFrame, plan: str | None) -> DataFrame:
     return doctors.where(F.array_contains("accepted_plans", F.lit(plan)))
 
 
+def _lat_range(lat: float, dlat: float) -> Column:
+    """A pushable latitude range, widened by a hair so it never cuts tighter
+    than the exact test it accompanies."""
+    slack = 1e-9 * max(1.0, abs(dlat))
+    return F.col("latitude").between(F.lit(lat - dlat - slack), F.lit(lat + dlat + slack))
+
+
+def _lon_range(lon: float, dlon: float) -> Column:
+    """A pushable longitude range of half-width ``dlon`` that wraps at ±180."""
+    slack = 1e-9 * max(1.0, abs(dlon))
+    lo, hi = lon - dlon - slack, lon + dlon + slack
+    inside = F.col("longitude").between(F.lit(max(lo, -180.0)), F.lit(min(hi, 180.0)))
+    if lo < -180.0:
+        inside = inside | (F.col("longitude") >= F.lit(lo + 360.0))
+    if hi > 180.0:
+        inside = inside | (F.col("longitude") <= F.lit(hi - 360.0))
+    return inside
+
+
 def filter_bounding_box(doctors: DataFrame, lat: float, lon: float, km: float = DEFAULT_KM) -> DataFrame:
     """Doctors inside the box lat ± km/111 and, measured the short way round,
     lon ± km/(111·cos lat); longitude is unlimited when the cosine is not
-    positive or the bound passes 180. Bounds are inclusive."""
+    positive or the bound passes 180. Bounds are inclusive.
+
+    The exact tests are preceded by plain ranges, which Parquet can use to
+    skip row groups."""
     dlat = km / KM_PER_DEGREE_BOX
     cos_lat = math.cos(math.radians(lat))
     dlon = km / (KM_PER_DEGREE_BOX * cos_lat) if cos_lat > 0 else math.inf
     known = F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
-    cond = known & (F.abs(F.col("latitude") - F.lit(lat)) <= F.lit(dlat))
+    cond = known & _lat_range(lat, dlat) & (F.abs(F.col("latitude") - F.lit(lat)) <= F.lit(dlat))
     if dlon <= 180:
-        cond = cond & (longitude_gap("longitude", F.lit(lon)) <= F.lit(dlon))
+        cond = cond & _lon_range(lon, dlon) & (longitude_gap("longitude", F.lit(lon)) <= F.lit(dlon))
     return doctors.where(cond)
 
 
 def _exact_box(lat: float, lon: float, km: float) -> Column:
     """A box that never drops a point within ``km`` (derived from the sphere)."""
     dlat, dlon = search_box(lat, km)
-    cond = F.abs(F.col("latitude") - F.lit(lat)) <= F.lit(dlat)
+    cond = _lat_range(lat, dlat)
     if dlon is not None:
-        cond = cond & (longitude_gap("longitude", F.lit(lon)) <= F.lit(dlon))
+        cond = cond & _lon_range(lon, dlon)
     return cond
 
 
@@ -188,20 +210,47 @@ def candidate_pairs(
     return measured.where(F.col("distance_km") <= F.lit(float(km))).drop("latitude", "longitude")
 
 
+POINT_KEY = ("s_lat", "s_lon", "s_plan", "s_spec")
+
+
+def rank_nearest(pairs: DataFrame, key: list[str], k: int) -> DataFrame:
+    """Rank each key's pairs by distance then doctor id; keep ranks 1..k.
+    Spark plans the ``rank <= k`` filter as a partial group limit before the
+    shuffle, so no key moves more than ``k`` rows per map task."""
+    order = Window.partitionBy(*key).orderBy("distance_km", "doctor_id")
+    ranked = pairs.withColumn("rank", F.row_number().over(order).cast("int"))
+    return ranked.where(F.col("rank") <= k)
+
+
 def nearest_providers_batch(
     searches: DataFrame,
     doctors: DataFrame,
-    key: list[str],
     km: float = DEFAULT_KM,
     k: int = DEFAULT_K,
 ) -> DataFrame:
-    """For every search row (identified by ``key``), its ``k`` nearest eligible
-    doctors ranked 1..k by distance then id. Searches without doctors give no
-    rows."""
-    pairs = candidate_pairs(searches, doctors, km, thin_to=k)
-    per_search = Window.partitionBy(*key).orderBy("distance_km", "doctor_id")
-    ranked = pairs.withColumn("rank", F.row_number().over(per_search).cast("int"))
-    return ranked.where(F.col("rank") <= k)
+    """For every search row, its ``k`` nearest eligible doctors ranked 1..k by
+    distance then id; searches without doctors give no rows.
+
+    ``searches`` carries ``s_lat``, ``s_lon``, ``s_plan`` and ``s_spec`` (an
+    upper-cased specialty, or null for any) plus whatever identifies it. The
+    search is run once per distinct point (coordinates, plan, specialty) and
+    joined back, so many searches from one building, or one member asking
+    many times, cost one search."""
+    points = searches.select(*POINT_KEY).distinct()
+    ranked = rank_nearest(candidate_pairs(points, doctors, km, thin_to=k), list(POINT_KEY), k)
+    ranked = ranked.select(
+        *[F.col(c).alias(f"_p_{c}") for c in POINT_KEY], "rank", "doctor_id", "distance_km"
+    )
+    cond = [F.col(c).eqNullSafe(F.col(f"_p_{c}")) for c in POINT_KEY]
+    return searches.join(ranked, cond, "inner").drop(*[f"_p_{c}" for c in POINT_KEY])
+
+
+def covered_points(points: DataFrame, doctors: DataFrame, km: float = DEFAULT_KM) -> DataFrame:
+    """The distinct search points with at least one eligible doctor within
+    ``km``. Existence needs one doctor per coordinate, so co-located doctors
+    are thinned to one before the join."""
+    distinct_points = points.select(*POINT_KEY).distinct()
+    return candidate_pairs(distinct_points, doctors, km, thin_to=1).select(*POINT_KEY).distinct()
 
 
 # ------------------------------------------------------------ SQL functions

@@ -26,12 +26,12 @@ def _norm(value):
         return value.replace(tzinfo=None)
     if isinstance(value, np.datetime64):
         return pd.Timestamp(value).to_pydatetime()
+    if hasattr(value, "asDict"):
+        return tuple(_norm(v) for v in value.asDict().values())
+    if isinstance(value, dict):
+        return tuple(_norm(v) for v in value.values())
     if isinstance(value, (list, tuple, np.ndarray)):
         return tuple(_norm(v) for v in value)
-    if isinstance(value, dict):
-        return tuple((k, _norm(v)) for k, v in value.items())
-    if hasattr(value, "asDict"):
-        return tuple((k, _norm(v)) for k, v in value.asDict().items())
     if value is pd.NaT:
         return None
     try:
