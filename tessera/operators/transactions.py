@@ -30,6 +30,7 @@ from tessera.functions.timefmt import (
     ntz_literal,
     parse_event_time,
 )
+from tessera.sources.schemas import TRANSACTION_TABLE
 
 DEFAULT_AS_OF = dt.datetime(2025, 12, 31, 12, 0, 0)
 WINDOW_DAYS = 90
@@ -47,6 +48,15 @@ def canonical_transactions(landing: DataFrame) -> DataFrame:
     )
 
 
+def typed_transactions(landing: DataFrame) -> DataFrame:
+    """Landed rows as table rows, one per input row (no dedupe): ``ts``
+    parsed to ``timestamp_ntz`` (null for bad text, never an error), the
+    other payload columns and ``file_name`` unchanged."""
+    return landing.select(
+        *[parse_event_time("ts").alias("ts") if c == "ts" else F.col(c) for c in TRANSACTION_TABLE.fieldNames()]
+    )
+
+
 def _in_range(col: Column, start: dt.datetime, end: dt.datetime) -> Column:
     return (col >= ntz_literal(start)) & (col < ntz_literal(end))
 
