@@ -144,16 +144,16 @@ def provider_referrals(spark: SparkSession, folder: str) -> DataFrame:
 # ----------------------------------------------------------------- DuckDB SQL
 
 
-def _norm_tax_id_sql(col: str) -> str:
+def norm_tax_id_sql(col: str) -> str:
     digits = f"regexp_replace({col}, '[^0-9]', '', 'g')"
     return f"CASE WHEN length({digits}) BETWEEN 1 AND 11 THEN lpad({digits}, 11, '0') END"
 
 
-def _addr_key_sql(col: str) -> str:
+def addr_key_sql(col: str) -> str:
     return f"trim(regexp_replace(upper(strip_accents({col})), '[^A-Z0-9]+', ' ', 'g'))"
 
 
-def _haversine_sql(la1: str, lo1: str, la2: str, lo2: str) -> str:
+def haversine_sql(la1: str, lo1: str, la2: str, lo2: str) -> str:
     known = " AND ".join(f"{c} IS NOT NULL" for c in (la1, lo1, la2, lo2))
     return (
         f"CASE WHEN {known} THEN 2 * 6371.0 * asin(sqrt(least(1.0, pow(sin(radians({la2} - {la1}) / 2), 2)"
@@ -179,19 +179,19 @@ PLACES_SQL = f"""
 , places AS (
   SELECT addr_key, place_id, latitude, longitude FROM (
     SELECT *, row_number() OVER (PARTITION BY addr_key ORDER BY place_id) AS rn
-    FROM (SELECT place_id, {_addr_key_sql('address')} AS addr_key, latitude, longitude
+    FROM (SELECT place_id, {addr_key_sql('address')} AS addr_key, latitude, longitude
           FROM geo_places WHERE address IS NOT NULL))
   WHERE rn = 1)
 , loc AS (
   SELECT m.tax_id, m.address, m.plan, p.latitude, p.longitude
-  FROM (SELECT DISTINCT {_norm_tax_id_sql('tax_id')} AS tax_id, address, plan FROM patients) m
-  JOIN places p ON p.addr_key = {_addr_key_sql('m.address')}
+  FROM (SELECT DISTINCT {norm_tax_id_sql('tax_id')} AS tax_id, address, plan FROM patients) m
+  JOIN places p ON p.addr_key = {addr_key_sql('m.address')}
   WHERE m.tax_id IS NOT NULL AND p.latitude IS NOT NULL AND p.longitude IS NOT NULL
     AND p.latitude <> 0 AND p.longitude <> 0)
 """
 
 _DOC_COLS = "doctor_id, name, specialty, address, district, accepted_plans, latitude, longitude"
-_TEST_HAV = _haversine_sql("latitude", "longitude", str(TEST_LAT), str(TEST_LON))
+_TEST_HAV = haversine_sql("latitude", "longitude", str(TEST_LAT), str(TEST_LON))
 
 FILTER_SPECIALTY_SQL = DOCTORS_SQL + f"SELECT {_DOC_COLS} FROM doc WHERE upper(specialty) = upper('cardiologia')"
 
@@ -223,13 +223,13 @@ ORDER BY distance_km, doctor_id LIMIT 10
 SQL_NEAREST_PROVIDERS_SQL = NEAREST_PROVIDERS_SQL
 
 _BUSIEST_SQL = f"""
-(SELECT tax_id FROM (SELECT {_norm_tax_id_sql('tax_id')} AS tax_id FROM search_requests)
+(SELECT tax_id FROM (SELECT {norm_tax_id_sql('tax_id')} AS tax_id FROM search_requests)
  WHERE tax_id IS NOT NULL GROUP BY tax_id ORDER BY count(*) DESC, tax_id LIMIT 1)
 """
 
 MEMBER_LOOKUP_SQL = f"""
 SELECT name, tax_id, address, plan
-FROM (SELECT name, {_norm_tax_id_sql('tax_id')} AS tax_id, address, plan FROM patients)
+FROM (SELECT name, {norm_tax_id_sql('tax_id')} AS tax_id, address, plan FROM patients)
 WHERE tax_id = {_BUSIEST_SQL}
 """
 
@@ -238,7 +238,7 @@ SQL_MEMBER_LOOKUP_SQL = MEMBER_LOOKUP_SQL
 GEOCODE_ADDRESSES_SQL = "WITH x AS (SELECT 1)" + PLACES_SQL + f"""
 SELECT pt.tax_id, pt.address, p.place_id,
        struct_pack(latitude := p.latitude, longitude := p.longitude) AS location
-FROM patients pt LEFT JOIN places p ON p.addr_key = {_addr_key_sql('pt.address')}
+FROM patients pt LEFT JOIN places p ON p.addr_key = {addr_key_sql('pt.address')}
 """
 
 _SPECIALTY_NAMES = (("cardiologia", "Cardiologia"), ("pediatria", "Pediatria"), ("ortopedia", "Ortopedia"),
@@ -278,14 +278,14 @@ _TRIAGE_CTE_SQL = "WITH x AS (SELECT 1)" + PLACES_SQL + f"""
 , mor AS (
   SELECT tax_id, address, plan FROM (
     SELECT *, row_number() OVER (PARTITION BY tax_id ORDER BY address NULLS LAST, plan NULLS LAST, name NULLS LAST) AS rn
-    FROM (SELECT {_norm_tax_id_sql('tax_id')} AS tax_id, name, address, plan FROM patients) WHERE tax_id IS NOT NULL)
+    FROM (SELECT {norm_tax_id_sql('tax_id')} AS tax_id, name, address, plan FROM patients) WHERE tax_id IS NOT NULL)
   WHERE rn = 1)
 , tri AS (
   SELECT r.request_id, r.tax_id AS raw, m.tax_id AS m_tax_id, m.plan AS m_plan, p.latitude, p.longitude,
          {_specialty_sql('r.message')} AS spec
   FROM search_requests r
-  LEFT JOIN mor m ON m.tax_id = {_norm_tax_id_sql('r.tax_id')}
-  LEFT JOIN places p ON p.addr_key = {_addr_key_sql('m.address')})
+  LEFT JOIN mor m ON m.tax_id = {norm_tax_id_sql('r.tax_id')}
+  LEFT JOIN places p ON p.addr_key = {addr_key_sql('m.address')})
 , triage AS (
   SELECT request_id,
          CASE WHEN raw IS NULL OR trim(raw) IN ('', '0') THEN 'invalid_id'
@@ -310,7 +310,7 @@ NEAREST_PROVIDERS_BATCH_SQL = DOCTORS_SQL + PLACES_SQL + f"""
 SELECT tax_id, address, plan, rank, doctor_id, distance_km FROM (
   SELECT *, CAST(row_number() OVER (PARTITION BY tax_id, address, plan ORDER BY distance_km, doctor_id) AS INTEGER) AS rank
   FROM (SELECT l.tax_id, l.address, l.plan, d.doctor_id,
-               {_haversine_sql('l.latitude', 'l.longitude', 'd.latitude', 'd.longitude')} AS distance_km
+               {haversine_sql('l.latitude', 'l.longitude', 'd.latitude', 'd.longitude')} AS distance_km
         FROM loc l JOIN doc d
           ON upper(d.specialty) = upper('{TEST_SPECIALTY}') AND list_contains(d.accepted_plans, l.plan)
          AND d.latitude IS NOT NULL AND d.longitude IS NOT NULL)
@@ -326,17 +326,17 @@ WHERE NOT EXISTS (
   SELECT 1 FROM doc d
   WHERE upper(d.specialty) = upper(w.specialty) AND list_contains(d.accepted_plans, w.plan)
     AND d.latitude IS NOT NULL AND d.longitude IS NOT NULL
-    AND {_haversine_sql('w.latitude', 'w.longitude', 'd.latitude', 'd.longitude')} <= {TEST_KM})
+    AND {haversine_sql('w.latitude', 'w.longitude', 'd.latitude', 'd.longitude')} <= {TEST_KM})
 """
 
 PROVIDER_REFERRALS_SQL = _TRIAGE_CTE_SQL.replace("WITH x AS (SELECT 1)", DOCTORS_SQL.rstrip() + "\n, x AS (SELECT 1)") + f"""
 SELECT request_id, rank, {_DOC_COLS}, distance_km FROM (
-  SELECT t.request_id, d.*, {_haversine_sql('t.latitude', 't.longitude', 'd.latitude', 'd.longitude')} AS distance_km,
+  SELECT t.request_id, d.*, {haversine_sql('t.latitude', 't.longitude', 'd.latitude', 'd.longitude')} AS distance_km,
          CAST(row_number() OVER (PARTITION BY t.request_id
-              ORDER BY {_haversine_sql('t.latitude', 't.longitude', 'd.latitude', 'd.longitude')}, d.doctor_id) AS INTEGER) AS rank
+              ORDER BY {haversine_sql('t.latitude', 't.longitude', 'd.latitude', 'd.longitude')}, d.doctor_id) AS INTEGER) AS rank
   FROM triage t JOIN doc d
     ON t.status = 'ready' AND upper(d.specialty) = upper(t.spec) AND list_contains(d.accepted_plans, t.m_plan)
    AND d.latitude IS NOT NULL AND d.longitude IS NOT NULL
-   AND {_haversine_sql('t.latitude', 't.longitude', 'd.latitude', 'd.longitude')} <= {TEST_KM})
+   AND {haversine_sql('t.latitude', 't.longitude', 'd.latitude', 'd.longitude')} <= {TEST_KM})
 WHERE rank <= 10
 """

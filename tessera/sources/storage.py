@@ -34,3 +34,19 @@ def table_path(spark: SparkSession, name: str) -> str:
 def run_path(spark: SparkSession, name: str) -> str:
     """A fresh location for one run's output (landing folders, checkpoints)."""
     return f"{shared_dir(spark)}/runs/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Delete a folder this job created earlier in the same run (staging
+    output). Never call it on a path that came from an argument or the data."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.delete(hadoop_path, True)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hadoop_path))
