@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.coding import income_tier, recode_state
+from tessera.operators.ordering import with_position
 
 DEFAULT_CITY = "Campinas"
 DEFAULT_YEARS = 5
@@ -77,13 +78,8 @@ def cohort_by_income(customers: DataFrame, city: str = DEFAULT_CITY, years: int
     """The cohort by descending income (nulls last), then id, then name."""
     order = [F.desc_nulls_last("monthly_income"), F.asc("customer_id"), F.asc("name")]
     cohort = churn_cohort_rows(customers, city, years).select("customer_id", "name", "monthly_income").distinct()
-    # the cohort is one city's churn-prone long-tenure customers; numbering it
-    # needs a total order, which Spark computes with a range-partitioned sort
-    return cohort.orderBy(*order).select(
-        F.row_number().over(Window.orderBy(*order)).cast("int").alias("position"),
-        "customer_id",
-        "name",
-        "monthly_income",
+    return with_position(cohort, order).select(
+        F.col("position").cast("int").alias("position"), "customer_id", "name", "monthly_income"
     )
 
 
