@@ -116,6 +116,34 @@ def monthly_totals(txns: DataFrame) -> DataFrame:
     )
 
 
+def monthly_alert_history(txns: DataFrame, threshold: float = 20000.0) -> DataFrame:
+    """Every calendar month with data: its total and whether the monthly
+    alert (total strictly above ``threshold``) fires for it."""
+    return (
+        txns.where(F.col("event_time").isNotNull())
+        .groupBy(F.trunc("event_time", "MM").alias("month_start"))
+        .agg(F.sum("amount").alias("total"))
+        .withColumn("triggered", F.col("total") > F.lit(float(threshold)))
+    )
+
+
+def chargeback_rate_by_merchant(txns: DataFrame) -> DataFrame:
+    """Per named merchant and category: transactions, chargebacks, their
+    share and chargeback amount, to spot merchants with unusual dispute
+    rates. One hash aggregate."""
+    chargeback = F.col("txn_type") == "estorno"
+    return (
+        txns.where(F.col("merchant_name").isNotNull())
+        .groupBy("merchant_name", "merchant_category")
+        .agg(
+            F.count(F.lit(1)).alias("txn_count"),
+            F.count_if(chargeback).alias("chargeback_count"),
+            F.sum(F.when(chargeback, F.col("amount"))).alias("chargeback_amount"),
+        )
+        .withColumn("chargeback_share", F.col("chargeback_count") / F.col("txn_count"))
+    )
+
+
 def daily_counts(txns: DataFrame) -> DataFrame:
     """Transactions per event day (``day`` date, ``txn_count``)."""
     return (

@@ -62,6 +62,14 @@ def top_customer_each_month(spark: SparkSession, folder: str) -> DataFrame:
     return tx.top_customer_each_month(transactions(spark, folder))
 
 
+def monthly_alert_history(spark: SparkSession, folder: str) -> DataFrame:
+    return tx.monthly_alert_history(transactions(spark, folder))
+
+
+def chargeback_rate_by_merchant(spark: SparkSession, folder: str) -> DataFrame:
+    return tx.chargeback_rate_by_merchant(transactions(spark, folder))
+
+
 # The first-landed copy of every transaction, with its parsed event time.
 CANONICAL_TRANSACTIONS_SQL = r"""
 WITH txn AS (
@@ -149,3 +157,17 @@ SELECT month_start, customer_id, txn_count FROM (
         FROM txn WHERE event_time IS NOT NULL AND customer_id IS NOT NULL GROUP BY 1, 2))
 WHERE rn = 1
 """
+
+MONTHLY_ALERT_HISTORY_SQL = CANONICAL_TRANSACTIONS_SQL + """
+SELECT CAST(date_trunc('month', event_time) AS DATE) AS month_start, sum(amount) AS total,
+       sum(amount) > 20000 AS triggered
+FROM txn WHERE event_time IS NOT NULL GROUP BY 1
+"""
+
+CHARGEBACK_RATE_BY_MERCHANT_SQL = CANONICAL_TRANSACTIONS_SQL + """
+SELECT merchant_name, merchant_category, count(*) AS txn_count,
+       count(*) FILTER (WHERE txn_type = 'estorno') AS chargeback_count,
+       sum(amount) FILTER (WHERE txn_type = 'estorno') AS chargeback_amount,
+       (count(*) FILTER (WHERE txn_type = 'estorno')) / count(*) AS chargeback_share
+FROM txn WHERE merchant_name IS NOT NULL GROUP BY 1, 2
+"""

@@ -16,6 +16,8 @@ CASES = [
     (cards.top_customer_last_month, cards.TOP_CUSTOMER_LAST_MONTH_SQL),
     (cards.top_customer_merchants, cards.TOP_CUSTOMER_MERCHANTS_SQL),
     (cards.top_customer_each_month, cards.TOP_CUSTOMER_EACH_MONTH_SQL),
+    (cards.monthly_alert_history, cards.MONTHLY_ALERT_HISTORY_SQL),
+    (cards.chargeback_rate_by_merchant, cards.CHARGEBACK_RATE_BY_MERCHANT_SQL),
 ]
 
 
