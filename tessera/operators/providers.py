@@ -175,22 +175,18 @@ def _thin_shared_coordinates(keyed: DataFrame, keys: list[str], k: int) -> DataF
     return keyed.withColumn("_n", F.row_number().over(same_spot)).where(F.col("_n") <= k).drop("_n")
 
 
-def candidate_pairs(
-    searches: DataFrame, doctors: DataFrame, km: float = DEFAULT_KM, thin_to: int | None = DEFAULT_K
-) -> DataFrame:
-    """Every (search, eligible doctor) pair within ``km``.
-
-    ``searches`` carries ``s_lat``, ``s_lon``, ``s_plan`` and ``s_spec`` (an
-    upper-cased specialty, or null for "any specialty") besides its own key
-    columns; ``doctors`` is the parsed registry. Adds ``doctor_id`` and
-    ``distance_km``. With ``thin_to`` set, doctors sharing a coordinate are cut to that many
-    per key first (exact for a top-``thin_to``)."""
+def _joinable(
+    searches: DataFrame, doctors: DataFrame, km: float, thin_to: int | None
+) -> list[tuple[DataFrame, DataFrame, list[Column]]]:
+    """The probe side, the doctor side and the equi-join condition for the
+    two branches: searches with a specialty (joined on cell, plan and
+    specialty) and searches for any specialty (joined on cell and plan)."""
     cell = _cell_size(km)
     located = searches.where(
         F.col("s_lat").isNotNull() & F.col("s_lon").isNotNull() & F.col("s_plan").isNotNull()
     )
     probes = _search_cells(located, km, cell)
-    parts = []
+    branches = []
     for by_specialty in (True, False):
         side = probes.where(F.col("s_spec").isNotNull() if by_specialty else F.col("s_spec").isNull())
         keyed = _doctor_keys(doctors, by_specialty)
@@ -203,8 +199,24 @@ def candidate_pairs(
         cond = [side.cell_lat == keyed.d_cell_lat, side.cell_lon == keyed.d_cell_lon, side.s_plan == keyed.d_plan]
         if by_specialty:
             cond.append(side.s_spec == keyed.d_spec)
+        branches.append((side, keyed, cond))
+    return branches
+
+
+def candidate_pairs(
+    searches: DataFrame, doctors: DataFrame, km: float = DEFAULT_KM, thin_to: int | None = DEFAULT_K
+) -> DataFrame:
+    """Every (search, eligible doctor) pair within ``km``.
+
+    ``searches`` carries ``s_lat``, ``s_lon``, ``s_plan`` and ``s_spec`` (an
+    upper-cased specialty, or null for "any specialty") besides its own key
+    columns; ``doctors`` is the parsed registry. Adds ``doctor_id`` and
+    ``distance_km``. With ``thin_to`` set, doctors sharing a coordinate are
+    cut to that many per key first (exact for a top-``thin_to``)."""
+    parts = []
+    for side, keyed, cond in _joinable(searches, doctors, km, thin_to):
         joined = side.join(keyed, cond, "inner")
-        parts.append(joined.drop("cell_lat", "cell_lon", "d_cell_lat", "d_cell_lon", *keys))
+        parts.append(joined.drop("cell_lat", "cell_lon", "d_cell_lat", "d_cell_lon", "d_plan", "d_spec"))
     pairs = parts[0].unionByName(parts[1])
     measured = pairs.withColumn("distance_km", haversine_km("s_lat", "s_lon", "latitude", "longitude"))
     return measured.where(F.col("distance_km") <= F.lit(float(km))).drop("latitude", "longitude")
@@ -212,6 +224,9 @@ def candidate_pairs(
 
 POINT_KEY = ("s_lat", "s_lon", "s_plan", "s_spec")
 
+# Search radii tried in turn, as fractions of the query radius.
+LEVELS = (1 / 16, 1 / 4, 1.0)
+
 
 def rank_nearest(pairs: DataFrame, key: list[str], k: int) -> DataFrame:
     """Rank each key's pairs by distance then doctor id; keep ranks 1..k.
@@ -222,6 +237,39 @@ def rank_nearest(pairs: DataFrame, key: list[str], k: int) -> DataFrame:
     return ranked.where(F.col("rank") <= k)
 
 
+def _same_point(left: DataFrame, right: DataFrame) -> list[Column]:
+    return [left[c].eqNullSafe(right[c]) for c in POINT_KEY]
+
+
+def nearest_points(points: DataFrame, doctors: DataFrame, km: float = DEFAULT_KM, k: int = DEFAULT_K,
+                   levels: tuple[float, ...] = LEVELS) -> DataFrame:
+    """For distinct search points, the ``k`` nearest eligible doctors within
+    ``km``, found level by level.
+
+    A level searches a smaller radius ``r`` with cells of that size. A point
+    with ``k`` doctors within ``r`` is finished: every doctor within ``r``
+    was a candidate, so its first ``k`` are its overall first ``k``. Only
+    unfinished points go on to the next, larger radius, so points in dense
+    cities are settled among few candidates instead of every doctor within
+    the full radius. Each level's result is checkpointed to cut lineage."""
+    remaining = points.select(*POINT_KEY)
+    found: list[DataFrame] = []
+    for i, fraction in enumerate(levels):
+        radius = km * fraction
+        ranked = rank_nearest(candidate_pairs(remaining, doctors, radius, thin_to=k), list(POINT_KEY), k)
+        if i == len(levels) - 1:
+            found.append(ranked)
+            break
+        ranked = ranked.checkpoint()
+        full = ranked.where(F.col("rank") == k).select(*POINT_KEY)
+        found.append(ranked.join(full, _same_point(ranked, full), "left_semi"))
+        remaining = remaining.join(full, _same_point(remaining, full), "left_anti").checkpoint()
+    out = found[0]
+    for part in found[1:]:
+        out = out.unionByName(part)
+    return out
+
+
 def nearest_providers_batch(
     searches: DataFrame,
     doctors: DataFrame,
@@ -237,8 +285,7 @@ def nearest_providers_batch(
     joined back, so many searches from one building, or one member asking
     many times, cost one search."""
     points = searches.select(*POINT_KEY).distinct()
-    ranked = rank_nearest(candidate_pairs(points, doctors, km, thin_to=k), list(POINT_KEY), k)
-    ranked = ranked.select(
+    ranked = nearest_points(points, doctors, km, k).select(
         *[F.col(c).alias(f"_p_{c}") for c in POINT_KEY], "rank", "doctor_id", "distance_km"
     )
     cond = [F.col(c).eqNullSafe(F.col(f"_p_{c}")) for c in POINT_KEY]
@@ -247,10 +294,15 @@ def nearest_providers_batch(
 
 def covered_points(points: DataFrame, doctors: DataFrame, km: float = DEFAULT_KM) -> DataFrame:
     """The distinct search points with at least one eligible doctor within
-    ``km``. Existence needs one doctor per coordinate, so co-located doctors
-    are thinned to one before the join."""
+    ``km``. A semi-join with the distance test in its condition: a probe
+    stops at its first doctor in range, and no pair is ever materialised.
+    Co-located doctors are thinned to one per coordinate and key first."""
     distinct_points = points.select(*POINT_KEY).distinct()
-    return candidate_pairs(distinct_points, doctors, km, thin_to=1).select(*POINT_KEY).distinct()
+    parts = []
+    for side, keyed, cond in _joinable(distinct_points, doctors, km, 1):
+        near = haversine_km(side.s_lat, side.s_lon, keyed.latitude, keyed.longitude) <= F.lit(float(km))
+        parts.append(side.join(keyed, cond + [near], "left_semi").select(*POINT_KEY))
+    return parts[0].unionByName(parts[1]).distinct()
 
 
 # ------------------------------------------------------------ SQL functions
