@@ -136,23 +136,30 @@ def _cell_size(km: float) -> float:
     return math.degrees(km / EARTH_RADIUS_KM)
 
 
+def _lon_grid(cell: float) -> tuple[int, float]:
+    """Longitude columns and their width: a whole number of columns tiles
+    the 360 degrees exactly, so the cell east of the last one is the first."""
+    columns = max(1, int(360.0 // cell))
+    return columns, 360.0 / columns
+
+
 def _doctor_cells(doctors: DataFrame, cell: float) -> DataFrame:
-    columns = int(math.ceil(360.0 / cell))
+    columns, width = _lon_grid(cell)
     return doctors.withColumns(
         {
             "d_cell_lat": F.floor(F.col("latitude") / F.lit(cell)),
-            "d_cell_lon": F.pmod(F.floor((F.col("longitude") + 180.0) / F.lit(cell)), F.lit(columns)),
+            "d_cell_lon": F.pmod(F.floor((F.col("longitude") + 180.0) / F.lit(width)), F.lit(columns)),
         }
     )
 
 
 def _search_cells(searches: DataFrame, km: float, cell: float) -> DataFrame:
     """Each search exploded to the cells its circle can reach."""
-    columns = int(math.ceil(360.0 / cell))
+    columns, width = _lon_grid(cell)
     dlat, dlon = search_box_cols(F.col("s_lat"), km)
     lat_cells = F.sequence(F.floor((F.col("s_lat") - dlat) / cell), F.floor((F.col("s_lat") + dlat) / cell))
-    lo = F.floor((F.col("s_lon") - dlon + 180.0) / cell)
-    hi = F.floor((F.col("s_lon") + dlon + 180.0) / cell)
+    lo = F.floor((F.col("s_lon") - dlon + 180.0) / width)
+    hi = F.floor((F.col("s_lon") + dlon + 180.0) / width)
     every = F.sequence(F.lit(0).cast("bigint"), F.lit(columns - 1).cast("bigint"))
     lon_cells = F.when((dlon >= 180.0) | (hi - lo + 1 >= columns), every).otherwise(
         F.array_distinct(F.transform(F.sequence(lo, hi), lambda c: F.pmod(c, F.lit(columns))))
@@ -241,18 +248,37 @@ def _same_point(left: DataFrame, right: DataFrame) -> list[Column]:
     return [left[c].eqNullSafe(right[c]) for c in POINT_KEY]
 
 
+# Candidates one search point may meet before the search goes level by level.
+MAX_CANDIDATES_PER_POINT = 20_000
+
+
+def densest_cell(doctors: DataFrame, km: float) -> int:
+    """Most doctors accepting one plan in one grid cell of the search radius:
+    one aggregate over the registry, one number to the driver."""
+    cells = _doctor_cells(_doctor_keys(doctors, False), _cell_size(km))
+    row = cells.groupBy("d_cell_lat", "d_cell_lon", "d_plan").count().agg(F.max("count")).first()
+    return int(row[0] or 0)
+
+
 def nearest_points(points: DataFrame, doctors: DataFrame, km: float = DEFAULT_KM, k: int = DEFAULT_K,
-                   levels: tuple[float, ...] = LEVELS) -> DataFrame:
+                   levels: tuple[float, ...] | None = None) -> DataFrame:
     """For distinct search points, the ``k`` nearest eligible doctors within
-    ``km``, found level by level.
-
-    A level searches a smaller radius ``r`` with cells of that size. A point
-    with ``k`` doctors within ``r`` is finished: every doctor within ``r``
-    was a candidate, so its first ``k`` are its overall first ``k``. Only
-    unfinished points go on to the next, larger radius, so points in dense
-    cities are settled among few candidates instead of every doctor within
-    the full radius. Each level's result is checkpointed to cut lineage."""
+    ``km``.
+
+    A point's candidates are the doctors in the cells its circle touches (at
+    most nine cells away from the poles). When the densest cell shows that
+    could exceed :data:`MAX_CANDIDATES_PER_POINT`, the search goes level by
+    level (:data:`LEVELS`): a level searches a smaller radius ``r`` with cells
+    of that size, and a point with ``k`` doctors within ``r`` is finished,
+    since every doctor within ``r`` was a candidate. Only unfinished points
+    go on to a larger radius, so points in dense cities are settled among
+    few candidates. Each level's result is checkpointed to cut lineage."""
+    if levels is None:
+        dense = 9 * densest_cell(doctors, km) > MAX_CANDIDATES_PER_POINT
+        levels = LEVELS if dense else (1.0,)
     remaining = points.select(*POINT_KEY)
+    if len(levels) > 1:
+        remaining = remaining.checkpoint()
     found: list[DataFrame] = []
     for i, fraction in enumerate(levels):
         radius = km * fraction

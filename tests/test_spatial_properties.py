@@ -61,13 +61,14 @@ def _brute(doctors, searches, km, k):
     return out
 
 
-@settings(max_examples=4, deadline=None, suppress_health_check=list(HealthCheck))
-@given(seed=st.integers(0, 10_000), km=st.sampled_from([5.0, 20.0, 60.0]), k=st.sampled_from([1, 3, 10]))
-def test_nearest_points_equal_brute_force(spark, seed, km, k):
+@settings(max_examples=6, deadline=None, suppress_health_check=list(HealthCheck))
+@given(seed=st.integers(0, 10_000), km=st.sampled_from([5.0, 20.0, 60.0]), k=st.sampled_from([1, 3, 10]),
+       levels=st.sampled_from([(1.0,), pv.LEVELS]))
+def test_nearest_points_equal_brute_force(spark, seed, km, k, levels):
     doctors, searches = _world(seed)
     doc_df = spark.createDataFrame(doctors, DOCTORS)
     got = {}
-    for r in pv.nearest_points(spark.createDataFrame(searches, SEARCHES), doc_df, km, k).collect():
+    for r in pv.nearest_points(spark.createDataFrame(searches, SEARCHES), doc_df, km, k, levels).collect():
         got.setdefault((r.s_lat, r.s_lon, r.s_plan, r.s_spec), []).append((r.rank, r.doctor_id))
     expected = _brute(doctors, searches, km, k)
     for s, ids in expected.items():
