@@ -159,3 +159,16 @@ def test_incremental_ingest_run_rerun_add_run(spark):
     assert run() == 5
     write_json_files(_landing(spark, [dict(ts=None), dict(ts="bad")]), landing_dir, rows_per_file=2, mode="append")
     assert run() == 7
+
+
+def test_profile_of_an_empty_table_lists_every_column(spark):
+    empty = spark.createDataFrame([], LANDING)
+    rows = qa.column_profile(empty).collect()
+    assert len(rows) == len(LANDING.fieldNames())
+    assert all(r.rows == 0 and r.nulls == 0 and r.distinct_values == 0 for r in rows)
+
+
+def test_profile_counts_minus_zero_as_zero(spark):
+    df = spark.createDataFrame([(0.0,), (-0.0,), (None,), (1.5,)], "amount double")
+    row = qa.column_profile(df).first()
+    assert (row.rows, row.nulls, row.distinct_values) == (4, 1, 2)
