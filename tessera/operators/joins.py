@@ -24,3 +24,13 @@ def has_at_most(df: DataFrame, max_rows: int) -> bool:
 def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """``df`` hinted for broadcast when it is proven small, else unchanged."""
     return F.broadcast(df) if has_at_most(df, max_rows) else df
+
+
+def broadcast_if_source_small(
+    derived: DataFrame, source: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS
+) -> DataFrame:
+    """``derived`` hinted for broadcast when the table it is derived from
+    (by filters, projections or ``distinct``, which never add rows) has at
+    most ``max_rows`` rows. Checking the source reads no more than
+    ``max_rows + 1`` rows and needs no shuffle."""
+    return F.broadcast(derived) if has_at_most(source, max_rows) else derived
