@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.timefmt import as_timestamp, ntz_literal
-from tessera.operators.joins import bounded_broadcast
+from tessera.operators.joins import broadcast_if_source_small
 from tessera.operators.ordering import dense_index
 
 # Amount multipliers by card brand and merchant category (others: 1).
@@ -174,18 +174,18 @@ def synthesize_transactions(
     )
     joined = (
         drawn.join(people, "_ci")
-        .join(bounded_broadcast(brands), "_bi")
-        .join(bounded_broadcast(categories), "_gi")
-        .join(bounded_broadcast(all_bins.select("_ai", F.col("card_bin").alias("_any_bin"))), "_ai")
+        .join(broadcast_if_source_small(brands, card_bins), "_bi")
+        .join(broadcast_if_source_small(categories, merchants), "_gi")
+        .join(broadcast_if_source_small(all_bins.select("_ai", F.col("card_bin").alias("_any_bin")), card_bins), "_ai")
     )
     joined = joined.join(
-        bounded_broadcast(shops.select("merchant_category", "_mn").distinct()), "merchant_category"
+        broadcast_if_source_small(shops.select("merchant_category", "_mn").distinct(), merchants), "merchant_category"
     ).withColumn("_mi", pick(F.col("_u_shop"), F.col("_mn")))
-    joined = joined.join(bounded_broadcast(shops.select("merchant_category", "_mi", "merchant_name")), ["merchant_category", "_mi"])
+    joined = joined.join(broadcast_if_source_small(shops.select("merchant_category", "_mi", "merchant_name"), merchants), ["merchant_category", "_mi"])
     joined = joined.join(
-        bounded_broadcast(bins.select("card_brand", "_nn").distinct()), "card_brand"
+        broadcast_if_source_small(bins.select("card_brand", "_nn").distinct(), card_bins), "card_brand"
     ).withColumn("_ni", pick(F.col("_u_bin"), F.col("_nn")))
-    joined = joined.join(bounded_broadcast(bins.select("card_brand", "_ni", "card_bin")), ["card_brand", "_ni"])
+    joined = joined.join(broadcast_if_source_small(bins.select("card_brand", "_ni", "card_bin"), card_bins), ["card_brand", "_ni"])
 
     event_day = F.date_sub(F.lit(as_of.date()), F.col("_day_back").cast("int"))
     ts = F.make_timestamp_ntz(
