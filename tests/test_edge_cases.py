@@ -4,7 +4,6 @@ import datetime as dt
 import os
 import tempfile
 
-from pyspark.sql import functions as F
 
 from tessera.operators import members as mb
 from tessera.operators import providers as pv
