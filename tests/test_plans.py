@@ -49,3 +49,13 @@ def test_calendar_range_reaches_a_stored_transaction_table(spark, small_dir):
     stored = ingest.ingest_transactions(spark, f"{small_dir}/txn_landing.parquet", target, "parquet")
     plan = _plan(tx.month_total(stored.withColumnRenamed("ts", "event_time"), dt.datetime(2025, 12, 31)))
     assert "GreaterThanOrEqual(ts,2025-12-01T00:00)" in plan and "LessThan(ts,2026-01-01T00:00)" in plan
+
+
+def test_large_run_settings_scale_partitions_with_input():
+    from tessera import session
+
+    small = session.large_run_settings(10 * 2**30, 64)
+    huge = session.large_run_settings(100 * 2**40, 8000)
+    assert small["spark.sql.adaptive.enabled"] == "true" and small["spark.sql.adaptive.skewJoin.enabled"] == "true"
+    assert int(small["spark.sql.shuffle.partitions"]) == 128
+    assert int(huge["spark.sql.shuffle.partitions"]) == session.MAX_SHUFFLE_PARTITIONS
