@@ -367,7 +367,8 @@ def register_sql_nearest_providers(
             WHERE latitude IS NOT NULL AND longitude IS NOT NULL
               AND ({name}.specialty IS NULL OR upper(specialty) = upper({name}.specialty))
               AND array_contains(accepted_plans, {name}.plan)
-              AND abs(latitude - {name}.lat) <= degrees({name}.km / {EARTH_RADIUS_KM}) * (1 + 1e-9) + 1e-12
+              AND latitude BETWEEN {name}.lat - degrees({name}.km / {EARTH_RADIUS_KM}) * (1 + 1e-9) - 1e-12
+                               AND {name}.lat + degrees({name}.km / {EARTH_RADIUS_KM}) * (1 + 1e-9) + 1e-12
         )
         SELECT CAST(row_number() OVER (ORDER BY distance_km, doctor_id) AS INT) AS rank,
                doctor_id, name, specialty, address, district, accepted_plans, latitude, longitude, distance_km
