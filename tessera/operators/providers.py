@@ -128,6 +128,18 @@ def nearest_providers(
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), *DOCTOR_COLUMNS, "distance_km")
 
 
+def supply_by_district(doctors: DataFrame) -> DataFrame:
+    """Doctors per district, specialty (upper-cased) and accepted plan, to
+    plan network coverage; a doctor counts once per distinct plan it
+    accepts, and doctors with no parsable plans are left out."""
+    return (
+        doctors.select("doctor_id", "district", F.upper("specialty").alias("specialty"),
+                       F.explode(F.array_distinct("accepted_plans")).alias("plan"))
+        .groupBy("district", "specialty", "plan")
+        .agg(F.count_distinct("doctor_id").alias("doctors"))
+    )
+
+
 # ---------------------------------------------------------------- grid join
 
 

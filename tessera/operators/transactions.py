@@ -144,6 +144,16 @@ def chargeback_rate_by_merchant(txns: DataFrame) -> DataFrame:
     )
 
 
+def currency_mix_by_month(txns: DataFrame) -> DataFrame:
+    """Per calendar month and currency: transactions and amount, since every
+    monthly total mixes currencies. Null event times are left out."""
+    return (
+        txns.where(F.col("event_time").isNotNull())
+        .groupBy(F.trunc("event_time", "MM").alias("month_start"), "currency")
+        .agg(F.count(F.lit(1)).alias("txn_count"), F.sum("amount").alias("total_amount"))
+    )
+
+
 def daily_counts(txns: DataFrame) -> DataFrame:
     """Transactions per event day (``day`` date, ``txn_count``)."""
     return (

@@ -70,6 +70,10 @@ def chargeback_rate_by_merchant(spark: SparkSession, folder: str) -> DataFrame:
     return tx.chargeback_rate_by_merchant(transactions(spark, folder))
 
 
+def currency_mix_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    return tx.currency_mix_by_month(transactions(spark, folder))
+
+
 # The first-landed copy of every transaction, with its parsed event time.
 CANONICAL_TRANSACTIONS_SQL = r"""
 WITH txn AS (
@@ -171,3 +175,9 @@ SELECT merchant_name, merchant_category, count(*) AS txn_count,
        (count(*) FILTER (WHERE txn_type = 'estorno')) / count(*) AS chargeback_share
 FROM txn WHERE merchant_name IS NOT NULL GROUP BY 1, 2
 """
+
+CURRENCY_MIX_BY_MONTH_SQL = CANONICAL_TRANSACTIONS_SQL + """
+SELECT CAST(date_trunc('month', event_time) AS DATE) AS month_start, currency, count(*) AS txn_count,
+       sum(amount) AS total_amount
+FROM txn WHERE event_time IS NOT NULL GROUP BY 1, 2
+"""

@@ -141,6 +141,10 @@ def provider_referrals(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def provider_supply_by_district(spark: SparkSession, folder: str) -> DataFrame:
+    return pv.supply_by_district(doctors(spark, folder))
+
+
 # ----------------------------------------------------------------- DuckDB SQL
 
 
@@ -340,3 +344,9 @@ SELECT request_id, rank, {_DOC_COLS}, distance_km FROM (
    AND {haversine_sql('t.latitude', 't.longitude', 'd.latitude', 'd.longitude')} <= {TEST_KM})
 WHERE rank <= 10
 """
+
+PROVIDER_SUPPLY_BY_DISTRICT_SQL = DOCTORS_SQL + """
+SELECT district, upper(specialty) AS specialty, plan, count(DISTINCT doctor_id) AS doctors
+FROM (SELECT doctor_id, district, specialty, unnest(list_distinct(accepted_plans)) AS plan FROM doc)
+GROUP BY 1, 2, 3
+"""

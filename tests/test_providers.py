@@ -21,6 +21,7 @@ CASES = [
     (jobs.nearest_providers_batch, jobs.NEAREST_PROVIDERS_BATCH_SQL),
     (jobs.coverage_gaps, jobs.COVERAGE_GAPS_SQL),
     (jobs.provider_referrals, jobs.PROVIDER_REFERRALS_SQL),
+    (jobs.provider_supply_by_district, jobs.PROVIDER_SUPPLY_BY_DISTRICT_SQL),
 ]
 
 
