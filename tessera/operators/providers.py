@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from tessera.functions.coding import parse_string_array
 from tessera.functions.geo import EARTH_RADIUS_KM, haversine_km, longitude_gap, search_box, search_box_cols
 from tessera.sources.schemas import DOCTOR_COLUMNS
+from tessera.sources.storage import cut_lineage
 
 KM_PER_DEGREE_BOX = 111.0
 DEFAULT_KM = 20.0
@@ -290,7 +291,7 @@ def nearest_points(points: DataFrame, doctors: DataFrame, km: float = DEFAULT_KM
         levels = LEVELS if dense else (1.0,)
     remaining = points.select(*POINT_KEY)
     if len(levels) > 1:
-        remaining = remaining.checkpoint()
+        remaining = cut_lineage(remaining)
     found: list[DataFrame] = []
     for i, fraction in enumerate(levels):
         radius = km * fraction
@@ -298,10 +299,10 @@ def nearest_points(points: DataFrame, doctors: DataFrame, km: float = DEFAULT_KM
         if i == len(levels) - 1:
             found.append(ranked)
             break
-        ranked = ranked.checkpoint()
+        ranked = cut_lineage(ranked)
         full = ranked.where(F.col("rank") == k).select(*POINT_KEY)
         found.append(ranked.join(full, _same_point(ranked, full), "left_semi"))
-        remaining = remaining.join(full, _same_point(remaining, full), "left_anti").checkpoint()
+        remaining = cut_lineage(remaining.join(full, _same_point(remaining, full), "left_anti"))
     out = found[0]
     for part in found[1:]:
         out = out.unionByName(part)

@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from tessera.operators import churn
 from tessera.plans.cards import transactions
 from tessera.sources.readers import load_table
+from tessera.sources.storage import cut_lineage
 
 
 def churn_propensity_model(spark: SparkSession, folder: str) -> DataFrame:
     features = churn.churn_features(load_table(spark, folder, "bank_customers"), transactions(spark, folder))
-    features = features.checkpoint()
+    features = cut_lineage(features)
     model = churn.train(features)
     return churn.score(model, features)

@@ -50,3 +50,10 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hadoop_path))
+
+
+def cut_lineage(df):
+    """``df.checkpoint()`` into the session's shared folder, registering that
+    folder as the checkpoint directory first if the session has none."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint()
