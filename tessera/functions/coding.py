@@ -45,11 +45,13 @@ def recode_state(col: Column | str = "state", mapping: Mapping[str, str] = STATE
 
 # A complete JSON array whose elements are all strings (JSON whitespace allowed
 # between tokens). Anything else, including numbers, nulls or a missing
-# bracket, is rejected so that the parse gives null.
-_JSON_WS = r"[ \t\n\r]*"
-_JSON_STRING = r'"(?:[^"\\\x00-\x1f]|\\(?:["\\/bfnrt]|u[0-9a-fA-F]{4}))*"'
+# bracket, is rejected so that the parse gives null. The loops are possessive:
+# they never step back, so texts of any length match without deep recursion.
+_JSON_WS = r"[ \t\n\r]*+"
+_JSON_PLAIN = r'[^"\\\x00-\x1f]*+'
+_JSON_STRING = rf'"{_JSON_PLAIN}(?:\\(?:["\\/bfnrt]|u[0-9a-fA-F]{{4}}){_JSON_PLAIN})*+"'
 JSON_STRING_ARRAY_PATTERN = (
-    rf"^{_JSON_WS}\[{_JSON_WS}(?:{_JSON_STRING}(?:{_JSON_WS},{_JSON_WS}{_JSON_STRING})*)?{_JSON_WS}\]{_JSON_WS}$"
+    rf"\A{_JSON_WS}\[{_JSON_WS}(?:{_JSON_STRING}{_JSON_WS}(?:,{_JSON_WS}{_JSON_STRING}{_JSON_WS})*+)?\]{_JSON_WS}\z"
 )
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tessera.functions._cols import as_col
 
 # 'yyyy-MM-dd HH:mm:ss', optionally '.' and 0 to 6 fraction digits.
-EVENT_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]{0,6})?$"
+EVENT_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]{0,6})?\z"
 
 
 def parse_event_time(col: Column | str) -> Column:

@@ -96,6 +96,15 @@ def churn_cohort_by_city(customers: DataFrame, years: int = DEFAULT_YEARS) -> Da
     )
 
 
+def current_customers(customers: DataFrame) -> DataFrame:
+    """One whole row per customer: the version with the most service contacts,
+    which only grow; ties go to the first by the other columns."""
+    others = [F.asc_nulls_last(c) for c in customers.columns if c not in ("customer_id", "service_contacts")]
+    newest = Window.partitionBy("customer_id").orderBy(F.desc("service_contacts"), *others)
+    numbered = customers.where("customer_id is not null").withColumn("_n", F.row_number().over(newest))
+    return recode_states(numbered.where("_n = 1").drop("_n"))
+
+
 def customer_profile(customers: DataFrame, customer_id: int) -> DataFrame:
     return (
         customers.where(F.col("customer_id") == F.lit(customer_id))

@@ -1,10 +1,8 @@
-"""Join helpers.
+"""A broadcast hint for reference tables, behind a check of their size.
 
-A side is broadcast only after its size is checked: at most ``max_rows``
-rows, counted by reading no more than ``max_rows + 1`` of them. Past the
-bound the side is returned unhinted and Spark plans a shuffle join, where
-adaptive execution splits any skewed key (one customer can hold a tenth of
-all transactions).
+Spark cannot estimate the size of sides numbered through a checkpoint. Past
+the bound the side is returned unhinted and Spark plans a shuffle join, where
+adaptive execution splits any skewed key.
 """
 
 from __future__ import annotations
@@ -15,22 +13,10 @@ from pyspark.sql import functions as F
 DEFAULT_BROADCAST_ROWS = 1_000_000
 
 
-def has_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has no more than ``max_rows`` rows; reads at most
-    ``max_rows + 1`` of them."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """``df`` hinted for broadcast when it is proven small, else unchanged."""
-    return F.broadcast(df) if has_at_most(df, max_rows) else df
-
-
 def broadcast_if_source_small(
     derived: DataFrame, source: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS
 ) -> DataFrame:
-    """``derived`` hinted for broadcast when the table it is derived from
-    (by filters, projections or ``distinct``, which never add rows) has at
-    most ``max_rows`` rows. Checking the source reads no more than
-    ``max_rows + 1`` rows and needs no shuffle."""
-    return F.broadcast(derived) if has_at_most(source, max_rows) else derived
+    """``derived`` hinted for broadcast when the table it is derived from (by
+    filters, projections or ``distinct``, which never add rows) has at most
+    ``max_rows`` rows. The count needs one number per task."""
+    return F.broadcast(derived) if source.count() <= max_rows else derived

@@ -23,7 +23,7 @@ def normalise_members(patients: DataFrame) -> DataFrame:
 def valid_lookup_id(tax_id: str | None) -> str | None:
     """The normalised form of a looked-up id, or None when the argument is
     null, blank, '0' or has no 1 to 11 digits."""
-    if tax_id is None or tax_id.strip() in ("", "0"):
+    if tax_id is None or tax_id.strip(" \t\r\n") in ("", "0"):
         return None
     digits = "".join(ch for ch in tax_id if "0" <= ch <= "9")
     if not 1 <= len(digits) <= 11:
@@ -92,7 +92,7 @@ def register_sql_member_lookup(spark: SparkSession, members_view: str, name: str
         RETURN
         SELECT m.name, m.tax_id, m.address, m.plan FROM {members_view} AS m
         WHERE {name}.tax_id IS NOT NULL
-          AND trim({name}.tax_id) NOT IN ('', '0')
+          AND trim(BOTH ' \\t\\r\\n' FROM {name}.tax_id) NOT IN ('', '0')
           AND length({digits}) BETWEEN 1 AND 11
           AND m.tax_id = lpad({digits}, 11, '0')
         """

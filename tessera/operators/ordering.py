@@ -5,8 +5,8 @@ task. :func:`with_position` instead sorts with Spark's range-partitioned sort,
 numbers rows inside each sorted partition (``monotonically_increasing_id``
 holds the partition index in its upper bits and the row's place in its lower
 bits), counts rows per partition (one small row per partition) and adds the
-running count of the partitions before. Both uses of the sorted rows read
-the same shuffle, which Spark reuses, so the numbering is consistent.
+running count of the partitions before. The sorted rows are checkpointed, so
+that counting and numbering see the same partitions whatever columns each needs.
 """
 
 from __future__ import annotations
@@ -14,13 +14,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.sources.storage import cut_lineage
+
 _LOW_BITS = 33
 
 
 def with_position(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
     """``df`` with a 1-based ``name`` column numbering rows in ``order``.
     Rows equal in every ordering column get distinct, adjacent positions."""
-    tagged = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id())
+    tagged = cut_lineage(df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id()))
     part = F.shiftright("_mid", _LOW_BITS)
     counts = tagged.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_rows"))
     # one row per sorted partition: the running total is computed over a

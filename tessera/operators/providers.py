@@ -245,7 +245,7 @@ def candidate_pairs(
 POINT_KEY = ("s_lat", "s_lon", "s_plan", "s_spec")
 
 # Search radii tried in turn, as fractions of the query radius.
-LEVELS = (1 / 16, 1 / 4, 1.0)
+LEVELS = (1 / 8, 1.0)
 
 
 def rank_nearest(pairs: DataFrame, key: list[str], k: int) -> DataFrame:
@@ -261,34 +261,16 @@ def _same_point(left: DataFrame, right: DataFrame) -> list[Column]:
     return [left[c].eqNullSafe(right[c]) for c in POINT_KEY]
 
 
-# Candidates one search point may meet before the search goes level by level.
-MAX_CANDIDATES_PER_POINT = 20_000
-
-
-def densest_cell(doctors: DataFrame, km: float) -> int:
-    """Most doctors accepting one plan in one grid cell of the search radius:
-    one aggregate over the registry, one number to the driver."""
-    cells = _doctor_cells(_doctor_keys(doctors, False), _cell_size(km))
-    row = cells.groupBy("d_cell_lat", "d_cell_lon", "d_plan").count().agg(F.max("count")).first()
-    return int(row[0] or 0)
-
-
 def nearest_points(points: DataFrame, doctors: DataFrame, km: float = DEFAULT_KM, k: int = DEFAULT_K,
-                   levels: tuple[float, ...] | None = None) -> DataFrame:
+                   levels: tuple[float, ...] = LEVELS) -> DataFrame:
     """For distinct search points, the ``k`` nearest eligible doctors within
     ``km``.
 
-    A point's candidates are the doctors in the cells its circle touches (at
-    most nine cells away from the poles). When the densest cell shows that
-    could exceed :data:`MAX_CANDIDATES_PER_POINT`, the search goes level by
-    level (:data:`LEVELS`): a level searches a smaller radius ``r`` with cells
-    of that size, and a point with ``k`` doctors within ``r`` is finished,
-    since every doctor within ``r`` was a candidate. Only unfinished points
-    go on to a larger radius, so points in dense cities are settled among
-    few candidates. Each level's result is checkpointed to cut lineage."""
-    if levels is None:
-        dense = 9 * densest_cell(doctors, km) > MAX_CANDIDATES_PER_POINT
-        levels = LEVELS if dense else (1.0,)
+    The search goes level by level. A level searches a smaller radius ``r``
+    with cells of that size; a point with ``k`` doctors within ``r`` is finished,
+    since every doctor within ``r`` was a candidate. Only unfinished points go on
+    to a larger radius, so points in dense cities are settled among few
+    candidates. Each level's result is checkpointed to cut lineage."""
     remaining = points.select(*POINT_KEY)
     if len(levels) > 1:
         remaining = cut_lineage(remaining)
@@ -383,11 +365,13 @@ def register_sql_nearest_providers(
               AND latitude BETWEEN {name}.lat - degrees({name}.km / {EARTH_RADIUS_KM}) * (1 + 1e-9) - 1e-12
                                AND {name}.lat + degrees({name}.km / {EARTH_RADIUS_KM}) * (1 + 1e-9) + 1e-12
         )
+        , nearest AS (
+            SELECT * FROM eligible WHERE distance_km <= {name}.km
+            ORDER BY distance_km, doctor_id LIMIT {int(k)}
+        )
         SELECT CAST(row_number() OVER (ORDER BY distance_km, doctor_id) AS INT) AS rank,
                doctor_id, name, specialty, address, district, accepted_plans, latitude, longitude, distance_km
-        FROM eligible WHERE distance_km <= {name}.km
-        ORDER BY distance_km, doctor_id
-        LIMIT {int(k)}
+        FROM nearest ORDER BY distance_km, doctor_id
         """
     )
     return name

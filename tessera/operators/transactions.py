@@ -31,6 +31,7 @@ from tessera.functions.timefmt import (
     parse_event_time,
 )
 from tessera.sources.schemas import TRANSACTION_TABLE
+from tessera.sources.storage import cut_lineage
 
 DEFAULT_AS_OF = dt.datetime(2025, 12, 31, 12, 0, 0)
 WINDOW_DAYS = 90
@@ -267,13 +268,18 @@ def top_customer_last_month(txns: DataFrame, customers: DataFrame, as_of=DEFAULT
 
 def top_customer_merchants(txns: DataFrame, as_of=DEFAULT_AS_OF, k: int = 10) -> DataFrame:
     """Most used merchants, over all history, of last month's leader."""
-    leader = last_month_leader(txns, as_of).select("customer_id")
-    theirs = txns.join(F.broadcast(leader), "customer_id", "left_semi")
-    counts = (
-        theirs.where(F.col("merchant_name").isNotNull())
+    this_month = month_start(as_timestamp(as_of))
+    last_month = _in_range(F.col("event_time"), midnight(add_months(this_month, -1)), midnight(this_month))
+    # one pass over the transactions; both the leader and the merchants come from these counts
+    per_merchant = cut_lineage(
+        txns.where(F.col("customer_id").isNotNull())
         .groupBy("customer_id", "merchant_name")
-        .agg(F.count(F.lit(1)).alias("txn_count"))
+        .agg(F.count(F.lit(1)).alias("txn_count"), F.count_if(last_month).alias("_recent"))
     )
+    recent = per_merchant.groupBy("customer_id").agg(F.sum("_recent").alias("_recent")).where(F.col("_recent") > 0)
+    leader = recent.orderBy(F.desc("_recent"), F.asc("customer_id")).limit(1).select("customer_id")
+    theirs = per_merchant.join(F.broadcast(leader), "customer_id", "left_semi")
+    counts = theirs.where(F.col("merchant_name").isNotNull()).drop("_recent")
     return _ranked(counts, [F.desc("txn_count"), F.asc("merchant_name")], k).select(
         "rank", "customer_id", "merchant_name", "txn_count"
     )

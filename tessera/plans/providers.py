@@ -135,6 +135,15 @@ def coverage_gaps(spark: SparkSession, folder: str) -> DataFrame:
     return rq.coverage_gaps(_patients(spark, folder), _places(spark, folder), doctors(spark, folder))
 
 
+def member_request_history(spark: SparkSession, folder: str) -> DataFrame:
+    return rq.member_request_history(_requests(spark, folder), _patients(spark, folder), load_table(spark, folder, "geo_places"))
+
+
+def members_by_district(spark: SparkSession, folder: str) -> DataFrame:
+    places = load_table(spark, folder, "geo_places")
+    return rq.members_by_district(_patients(spark, folder), places, load_table(spark, folder, "place_districts"))
+
+
 def provider_referrals(spark: SparkSession, folder: str) -> DataFrame:
     return rq.provider_referrals(
         _requests(spark, folder), _patients(spark, folder), _places(spark, folder), doctors(spark, folder)
@@ -165,7 +174,8 @@ def haversine_sql(la1: str, lo1: str, la2: str, lo2: str) -> str:
     )
 
 
-_PLANS_PATTERN_SQL = JSON_STRING_ARRAY_PATTERN.replace("'", "''")
+# DuckDB's patterns have no possessive loops and need none
+_PLANS_PATTERN_SQL = JSON_STRING_ARRAY_PATTERN.replace("*+", "*").replace("'", "''")
 
 # The registry with accepted plans parsed; anything but a JSON array of strings is null.
 DOCTORS_SQL = f"""
@@ -350,3 +360,25 @@ SELECT district, upper(specialty) AS specialty, plan, count(DISTINCT doctor_id)
 FROM (SELECT doctor_id, district, specialty, unnest(list_distinct(accepted_plans)) AS plan FROM doc)
 GROUP BY 1, 2, 3
 """
+
+MEMBER_REQUEST_HISTORY_SQL = _TRIAGE_CTE_SQL + f"""
+, monthly AS (
+  SELECT CASE WHEN t.status <> 'invalid_id' THEN {norm_tax_id_sql('r.tax_id')} END AS tax_id,
+         CAST(date_trunc('month', r.received_at) AS DATE) AS month_start, t.status, count(*) AS requests
+  FROM triage t JOIN search_requests r USING (request_id) GROUP BY ALL)
+SELECT *, CAST(coalesce((SELECT sum(requests) FROM monthly o WHERE o.tax_id IS NOT DISTINCT FROM m.tax_id
+          AND o.month_start <= m.month_start AND o.status <> 'ready'), 0) AS BIGINT) AS failures_to_date
+FROM monthly m
+"""
+
+MEMBERS_BY_DISTRICT_SQL = "WITH x AS (SELECT 1)" + PLACES_SQL + f"""
+, member AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY address NULLS LAST, plan NULLS LAST, name NULLS LAST) AS rn
+    FROM (SELECT {norm_tax_id_sql('tax_id')} AS id, address, plan, name FROM patients))
+  WHERE rn = 1 AND id IS NOT NULL)
+SELECT nullif({addr_key_sql('d.district')}, '') AS district, m.plan, count(*) AS members
+FROM member m LEFT JOIN places p ON p.addr_key = {addr_key_sql('m.address')}
+LEFT JOIN place_districts d ON d.place_id = p.place_id
+GROUP BY ALL
+"""

@@ -19,7 +19,7 @@ from tessera.plans.cards import CANONICAL_TRANSACTIONS_SQL, transactions
 from tessera.sources.readers import load_table
 from tessera.sources.schemas import TRANSACTION_TABLE
 from tessera.sources.sinks import replace_table
-from tessera.sources.storage import table_path
+from tessera.sources.storage import run_path, table_path
 
 
 def _landing(spark: SparkSession, folder: str) -> DataFrame:
@@ -42,6 +42,10 @@ def landing_file_audit(spark: SparkSession, folder: str) -> DataFrame:
     return qa.landing_file_audit(_landing(spark, folder))
 
 
+def alert_on_landing_lag(spark: SparkSession, folder: str) -> DataFrame:
+    return qa.late_landing_files(_landing(spark, folder))
+
+
 def constraint_audit(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Checks every rule in one job and writes the violation report."""
     report = qa.constraint_audit(load_table(spark, folder, "bank_customers"), _landing(spark, folder))
@@ -49,14 +53,13 @@ def constraint_audit(spark: SparkSession, folder: str, target: str | None = None
 
 
 def split_transactions(
-    spark: SparkSession, folder: str, table: str | None = None, quarantine: str | None = None
+    spark: SparkSession, folder: str, target: str | None = None
 ) -> tuple[DataFrame, DataFrame]:
-    """Writes valid landed rows to the transaction table and suspect rows,
-    with their reasons, to the quarantine table; returns both as stored.
+    """Valid landed rows, and suspect rows with their reasons.
 
-    The labelled rows are written once to a staging table under the shared
-    folder, and both outputs are read from it, so the split is computed once
-    and survives lost executors without recomputing the joins."""
+    All rows are written once, divided by ``valid`` into two folders of ``target``
+    (by default a new one for each run), which are the transaction table and
+    its quarantine."""
     labelled = qa.quality_reasons(
         _landing(spark, folder), load_table(spark, folder, "bank_customers"), load_table(spark, folder, "card_bins")
     )
@@ -65,13 +68,11 @@ def split_transactions(
         "reasons",
         "valid",
     )
-    staged = replace_table(typed, table_path(spark, "transaction_quality_staging"))
-    clean = replace_table(
-        staged.where(F.col("valid")).drop("reasons", "valid"), table or table_path(spark, "transactions_clean")
-    )
-    suspect = replace_table(
-        staged.where(~F.col("valid")).drop("valid"), quarantine or table_path(spark, "transactions_quarantine")
-    )
+    path = target or run_path(spark, "transactions_checked")
+    typed.write.mode("overwrite").partitionBy("valid").parquet(path)
+    stored = spark.read.schema(typed.schema).parquet(path)
+    clean = stored.where("valid").drop("reasons", "valid")
+    suspect = stored.where("not valid").drop("valid")
     return clean, suspect
 
 
@@ -95,6 +96,14 @@ def event_time_sql(col: str) -> str:
     )
 
 
+ALERT_ON_LANDING_LAG_SQL = f"""
+WITH t AS (SELECT DISTINCT file_name, transaction_id, landed_at, {event_time_sql('ts')} AS event FROM txn_landing)
+SELECT file_name, min(landed_at) AS landed_at, count(*) AS transactions,
+       count(*) FILTER (landed_at - event > INTERVAL 24 HOUR) AS late_transactions, min(event) AS oldest_event,
+       median(date_diff('microsecond', event, landed_at) / 3.6e9) AS median_lag_hours
+FROM t GROUP BY file_name HAVING late_transactions > 0
+"""
+
 _BINS_SQL = ", bins AS (SELECT card_brand, list(DISTINCT card_bin) AS bins FROM card_bins GROUP BY card_brand)\n"
 
 

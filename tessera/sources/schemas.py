@@ -102,6 +102,8 @@ GEO_PLACES = _schema(("place_id", L), ("address", S), ("latitude", D), ("longitu
 
 SEARCH_REQUESTS = _schema(("request_id", L), ("received_at", TS), ("tax_id", S), ("message", S))
 
+PLACE_DISTRICTS = _schema(("place_id", L), ("district", S))
+
 # Input name -> declared schema, for loading a folder of tables.
 TABLES: dict[str, T.StructType] = {
     "txn_landing": LANDING,
@@ -111,5 +113,6 @@ TABLES: dict[str, T.StructType] = {
     "doctors": DOCTORS_RAW,
     "patients": PATIENTS,
     "geo_places": GEO_PLACES,
+    "place_districts": PLACE_DISTRICTS,
     "search_requests": SEARCH_REQUESTS,
 }

@@ -25,6 +25,14 @@ def test_positions_equal_a_single_task_row_number(spark, values, parts):
     assert [(a, b) for _, a, b in got] == [(r.a, r.b) for r in sorted(expected, key=lambda r: r.p)]
 
 
+def test_columns_outside_the_order_keep_every_row(spark):
+    df = spark.range(600_000).select((F.col("id") % 1000).alias("key"), F.col("id").alias("payload"))
+    got = with_position(df, [F.col("key")]).agg(
+        F.count("*"), F.count_distinct("payload"), F.min("position"), F.max("position"), F.count_distinct("position")
+    )
+    assert tuple(got.first()) == (600_000, 600_000, 1, 600_000, 600_000)
+
+
 def test_dense_index_starts_at_zero(spark):
     df = spark.range(0, 50, 1, 7).select((F.col("id") * 3).alias("v"))
     assert sorted(r["index"] for r in dense_index(df, [F.col("v")]).collect()) == list(range(50))

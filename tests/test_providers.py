@@ -21,6 +21,8 @@ CASES = [
     (jobs.nearest_providers_batch, jobs.NEAREST_PROVIDERS_BATCH_SQL),
     (jobs.coverage_gaps, jobs.COVERAGE_GAPS_SQL),
     (jobs.provider_referrals, jobs.PROVIDER_REFERRALS_SQL),
+    (jobs.member_request_history, jobs.MEMBER_REQUEST_HISTORY_SQL),
+    (jobs.members_by_district, jobs.MEMBERS_BY_DISTRICT_SQL),
     (jobs.provider_supply_by_district, jobs.PROVIDER_SUPPLY_BY_DISTRICT_SQL),
 ]
 

@@ -11,6 +11,7 @@ from tests.conftest import duck
 CASES = [
     (jobs.fault_audit, jobs.FAULT_AUDIT_SQL),
     (jobs.describe_dataset, jobs.DESCRIBE_DATASET_SQL),
+    (jobs.alert_on_landing_lag, jobs.ALERT_ON_LANDING_LAG_SQL),
     (jobs.landing_file_audit, jobs.LANDING_FILE_AUDIT_SQL),
     (jobs.constraint_audit, jobs.CONSTRAINT_AUDIT_SQL),
     (jobs.transaction_quality_split, jobs.TRANSACTION_QUALITY_SPLIT_SQL),
