@@ -5,13 +5,17 @@ vector lies within the radius of a centre. All vectors are filed under their
 nearest centre of the last level, and each node's covering radius is measured
 on what it holds. From the top, pairs of nodes are followed only while their
 centres are no farther apart than both covering radii and the distance sought.
-The vectors of the pairs left meet in the second node and are compared there
-exactly, so the sample decides the speed alone.
+
+Neighbouring nodes share a block of about ``BLOCK_ROWS`` vectors, and a node with
+more is spread over several. A vector travels to a block once, however many of
+its nodes are left to compare with, and is compared there exactly, so the sample
+decides the speed alone. A task holds one block; visitors stream past it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +28,8 @@ from tessera.llm.vectors import matrix, sampled, usable
 
 SAMPLE_ROWS = 20_000
 MOST_NODES = 2_048
-_BLOCK = 1_024
+BLOCK_ROWS = 4_000
+_AT_ONCE = 1_000
 _SLACK = 1e-9  # rounding in distances near the bound
 _LINK = pa.schema([("vec_id", pa.int64()), ("links", pa.int64()), ("linked", pa.int64())])
 
@@ -70,9 +75,15 @@ class CoverTree:
         return alive
 
 
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for at in range(0, batch.num_rows, _AT_ONCE):
+            yield batch.slice(at, _AT_ONCE)
+
+
 def _filed(tree: CoverTree):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _slices(batches):
             apart = _apart(_unit(matrix(batch[1])), tree.levels[-1])
             node = apart.argmin(axis=1)
             columns = [*batch.columns, pa.array(node.astype(np.int32)), pa.array(apart.min(axis=1))]
@@ -81,49 +92,91 @@ def _filed(tree: CoverTree):
     return run
 
 
-def _visiting(tree: CoverTree, alive: np.ndarray, radii: np.ndarray, reach: float):
-    """Each vector at home and in every later node that may hold one within reach."""
+class Blocks:
+    """Which blocks hold the vectors of each last-level node."""
+
+    def __init__(self, tree: CoverTree, rows: np.ndarray):
+        self.order = np.argsort(tree.parents[-1], kind="stable")  # children of one parent adjoin
+        group = (np.cumsum(rows[self.order]) - rows[self.order]) // BLOCK_ROWS
+        _, self.starts, group = np.unique(group, return_index=True, return_inverse=True)
+        self.group = np.empty(len(rows), int)
+        self.group[self.order] = group
+        self.parts = np.maximum(1, -(-np.bincount(self.group, rows).astype(int) // BLOCK_ROWS))
+        self.first = np.cumsum(self.parts) - self.parts
+
+    def home(self, node: np.ndarray, ids: np.ndarray) -> np.ndarray:
+        group = self.group[node]
+        return self.first[group] + (ids * 2_654_435_761 >> 20) % self.parts[group]
+
+    def holding(self, nodes: np.ndarray) -> np.ndarray:
+        """For rows of flags per node, flags per block."""
+        return np.repeat(np.logical_or.reduceat(nodes[:, self.order], self.starts, axis=1), self.parts, axis=1)
+
+
+def _visiting(tree: CoverTree, blocks: Blocks, alive: np.ndarray, radii: np.ndarray, reach: float):
+    """Each vector at home and in the blocks that may hold one within reach. Of
+    two blocks only one sends to the other, so that each pair meets once."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        later = np.arange(len(radii))
-        for batch in batches:
-            home = batch[3].to_numpy()
+        every = np.arange(blocks.parts.sum())
+        for batch in _slices(batches):
+            node = batch[3].to_numpy()
+            home = blocks.home(node, batch[0].to_numpy())[:, None]
             near = _apart(_unit(matrix(batch[1])), tree.levels[-1]) <= radii + reach + _SLACK
-            at, node = np.nonzero(near & alive[home] & (later > home[:, None]) | (later == home[:, None]))
-            columns = [*batch.take(pa.array(at)).columns[:3], pa.array(node.astype(np.int32)), pa.array(node == home[at])]
-            yield pa.RecordBatch.from_arrays(columns, ["vec_id", "embedding", "copies", "node", "home"])
+            sends = (every > home) == ((every + home) % 2 == 0)
+            at, block = np.nonzero(blocks.holding(near & alive[node]) & sends & (every != home) | (every == home))
+            columns = [*batch.take(pa.array(at)).columns[:3], pa.array(block.astype(np.int32)), pa.array(block != home[at, 0])]
+            yield pa.RecordBatch.from_arrays(columns, ["vec_id", "embedding", "copies", "block", "visits"])
 
     return run
 
 
+@dataclass
+class _Vectors:
+    units: np.ndarray
+    ids: np.ndarray
+    copies: np.ndarray
+    links: np.ndarray
+
+    def counted(self) -> pa.RecordBatch:
+        linked = np.flatnonzero(self.links)
+        return pa.RecordBatch.from_arrays([pa.array(self.ids[linked]), pa.array(self.links[linked]), pa.nulls(len(linked), pa.int64())], schema=_LINK)
+
+
+def _linked(a: _Vectors, b: _Vectors, least: float) -> Iterator[pa.RecordBatch]:
+    """Counts the links between two sets, or within one, and gives as few as connect the same vectors."""
+    near = a.units @ b.units.T >= least
+    if a is b:
+        near = np.triu(near, 1)
+    if near.any():
+        a.links += near @ b.copies
+        b.links += a.copies @ near
+        i, j = np.nonzero(near)
+        ids = np.concatenate([a.ids, b.ids])
+        node, root = spanning_links(i, j + len(a.ids), len(ids))
+        yield pa.RecordBatch.from_arrays([pa.array(ids[node]), pa.array(np.zeros(len(node), np.int64)), pa.array(ids[root])], schema=_LINK)
+
+
 def _compared(least: float):
-    """Links within a node, and of its visitors with what is at home there."""
-
-    def run(node: pa.Table) -> pa.Table:
-        home = node["home"].to_numpy()
-        order = np.argsort(~home, kind="stable")
-        x, ids, copies = _unit(matrix(node["embedding"]))[order], node["vec_id"].to_numpy()[order], node["copies"].to_numpy()[order]
-        links, found = np.zeros(len(x), np.int64), []
-        for a in range(0, int(home.sum()), _BLOCK):
-            own = slice(a, min(a + _BLOCK, int(home.sum())))
-            for b in range(a, len(x), _BLOCK):
-                near = x[own] @ x[b : b + _BLOCK].T >= least
-                if a == b or b < own.stop:  # each pair once
-                    near &= np.arange(b, b + near.shape[1]) > np.arange(own.start, own.stop)[:, None]
-                i, j = np.nonzero(near)
-                if len(i):
-                    np.add.at(links, i + a, copies[j + b])
-                    np.add.at(links, j + b, copies[i + a])
-                    both = np.concatenate([ids[own], ids[b : b + _BLOCK]])
-                    found.append([both[s] for s in spanning_links(i, j + near.shape[0], len(both))])
-        linked = np.flatnonzero(links)
-        ends = [np.concatenate([f[i] for f in found]) if found else np.empty(0, np.int64) for i in (0, 1)]
-        columns = [
-            np.append(ids[linked], ends[0]),
-            np.append(links[linked], np.zeros(len(ends[0]), np.int64)),
-            pa.concat_arrays([pa.nulls(len(linked), pa.int64()), pa.array(ends[1])]),
-        ]
-        return pa.table(columns, schema=_LINK)
+    """Links within each block and of its visitors with it, from rows sorted by block, visitors last."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, held = None, []
+        for batch in _slices(batches):
+            x, (ids, copies, block, visits) = _unit(matrix(batch[1])), (batch[i].to_numpy(zero_copy_only=False) for i in (0, 2, 3, 4))
+            cuts = np.flatnonzero((np.diff(block) != 0) | (np.diff(visits.astype(int)) != 0)) + 1
+            for start, end in zip([0, *cuts], [*cuts, len(ids)]):
+                if block[start] != current:
+                    yield from (vectors.counted() for vectors in held)
+                    current, held = block[start], []
+                new = _Vectors(x[start:end], ids[start:end], copies[start:end], np.zeros(end - start, np.int64))
+                if not visits[start]:
+                    held.append(new)
+                for vectors in held:
+                    yield from _linked(vectors, new, least)
+                if visits[start]:
+                    yield new.counted()
+        yield from (vectors.counted() for vectors in held)
 
     return run
 
@@ -146,14 +199,16 @@ def similar_groups(vectors: DataFrame, least: float = 0.95) -> DataFrame:
     sample = sampled(one, SAMPLE_ROWS, total)
     tree = CoverTree(_unit(sample if len(sample) else matrix(one.limit(1).toArrow()["embedding"])))
     filed = stored(one.mapInArrow(_filed(tree), "vec_id long, embedding array<double>, copies long, node int, apart double"), "nodes")
-    radii = np.zeros(len(tree.levels[-1]))
-    for node, apart in filed.groupBy("node").agg(F.max("apart")).collect():
-        radii[node] = apart
+    radii, rows_of = np.zeros(len(tree.levels[-1])), np.zeros(len(tree.levels[-1]), int)
+    for node, apart, n in filed.groupBy("node").agg(F.max("apart"), F.count(F.lit(1))).collect():
+        radii[node], rows_of[node] = apart, n
     reach = float(np.sqrt(2 - 2 * least))
     visits = filed.mapInArrow(
-        _visiting(tree, tree.pairs(radii, reach), radii, reach), "vec_id long, embedding array<double>, copies long, node int, home boolean"
+        _visiting(tree, Blocks(tree, rows_of), tree.pairs(radii, reach), radii, reach),
+        "vec_id long, embedding array<double>, copies long, block int, visits boolean",
     )
-    found = stored(visits.groupBy("node").applyInArrow(_compared(least), "vec_id long, links long, linked long"), "links")
+    in_blocks = visits.repartition("block").sortWithinPartitions("block", "visits")
+    found = stored(in_blocks.mapInArrow(_compared(least), "vec_id long, links long, linked long"), "links")
     groups = connected_components(found.where("linked is not null").select(F.col("vec_id").alias("a"), F.col("linked").alias("b")))
     links = found.groupBy("vec_id").agg(F.sum("links").alias("links"))
     known = one.join(links, "vec_id", "left").join(groups.withColumnRenamed("node", "vec_id"), "vec_id", "left")

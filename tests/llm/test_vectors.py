@@ -1,4 +1,5 @@
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from tessera.llm.neighbours import embedding_neighbours, nearest
@@ -72,7 +73,9 @@ def test_groups_match_brute_force(spark, mid_dir):
     assert_groups(embedding_groups(spark, mid_dir).collect(), *rows_of(spark, mid_dir))
 
 
-def test_groups_with_copies_and_odd_vectors(spark):
+@pytest.mark.parametrize("block_rows", [7, 4_000])
+def test_groups_with_copies_and_odd_vectors(spark, monkeypatch, block_rows):
+    monkeypatch.setattr("tessera.llm.vector_groups.BLOCK_ROWS", block_rows)
     rng = np.random.default_rng(5)
     x = np.concatenate([rng.normal(size=(40, 3)), np.tile([[1.0, 2.0, 3.0]], (100, 1)), 1e-200 * rng.normal(size=(20, 3))])
     x[140:] = np.round(x[140:] * 1e200, 3)
@@ -82,3 +85,12 @@ def test_groups_with_copies_and_odd_vectors(spark):
     assert len(set(c for _, c, _ in want.values())) > 1
     assert {r.vec_id: (r.n_links, r.component_id, r.kept) for r in got if r.vec_id >= 900} == {i: (0, i, True) for i, _ in ODD}
     assert similar_groups(vectors.limit(0)).count() == 0
+
+
+def test_groups_where_one_node_holds_many_blocks(spark, monkeypatch):
+    monkeypatch.setattr("tessera.llm.vector_groups.BLOCK_ROWS", 20)
+    monkeypatch.setattr("tessera.llm.vector_groups.MOST_NODES", 3)
+    rng = np.random.default_rng(6)
+    x = np.concatenate([rng.normal(size=(100, 8)), 1 + 0.1 * rng.normal(size=(200, 8))])
+    vectors = spark.createDataFrame([(2 * i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    assert_groups(similar_groups(vectors).collect(), 2 * np.arange(len(x)), x)
