@@ -94,17 +94,22 @@ def _search(tree: ProjectionTree, k: int, reach: float):
     def run(leaf: pa.Table) -> pa.Table:
         asks = leaf["query"].to_numpy()
         x, ids, limits = matrix(leaf["embedding"]), leaf["vec_id"].to_numpy(), leaf["farthest"].to_numpy()
-        rows, row_ids = x[~asks], ids[~asks]
-        points, found = tree.project(rows), []
-        for q, q_id, limit in zip(x[asks], ids[asks], limits[asks]):
-            apart = ((points - tree.project(q[None], True)) ** 2).sum(axis=1)
-            order = np.argsort(apart, kind="stable")
+        rows, row_ids, points = x[~asks], ids[~asks], tree.project(x[~asks])
+        lengths, found = (points * points).sum(axis=1), []
+        for q, own, q_id, limit in zip(x[asks], tree.project(x[asks], True), ids[asks], limits[asks]):
+            apart = lengths - 2 * (points @ own) + own @ own
+            order = np.flatnonzero(apart <= limit * reach)  # none beyond is ever visited
+            order = order[np.argsort(apart[order])]
             best_ids, best = np.empty(0, np.int64), np.empty(0)
             for start in range(0, len(order), _STEP):
                 if apart[order[start]] > limit * reach:
                     break
                 some = order[start : start + _STEP]
-                best_ids, best = np.append(best_ids, row_ids[some]), np.append(best, rows[some] @ q)
+                scores = rows.take(some, axis=0) @ q
+                if len(best) == k:
+                    better = scores >= best[-1]
+                    some, scores = some[better], scores[better]
+                best_ids, best = np.append(best_ids, row_ids[some]), np.append(best, scores)
                 top = np.lexsort((best_ids, -best))[:k]
                 best_ids, best = best_ids[top], best[top]
                 if len(best) == k:
