@@ -49,13 +49,12 @@ def canonical_transactions(landing: DataFrame) -> DataFrame:
     )
 
 
-def typed_transactions(landing: DataFrame) -> DataFrame:
+def typed_transactions(landing: DataFrame, *more: str) -> DataFrame:
     """Landed rows as table rows, one per input row (no dedupe): ``ts``
     parsed to ``timestamp_ntz`` (null for bad text, never an error), the
-    other payload columns and ``file_name`` unchanged."""
-    return landing.select(
-        *[parse_event_time("ts").alias("ts") if c == "ts" else F.col(c) for c in TRANSACTION_TABLE.fieldNames()]
-    )
+    other payload columns, ``file_name`` and ``more`` unchanged."""
+    columns = [*TRANSACTION_TABLE.fieldNames(), *more]
+    return landing.select(*[parse_event_time("ts").alias("ts") if c == "ts" else F.col(c) for c in columns])
 
 
 def _in_range(col: Column, start: dt.datetime, end: dt.datetime) -> Column:

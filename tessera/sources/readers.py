@@ -5,22 +5,23 @@ schema; inference stays available by passing ``schema=None``."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.sources import schemas
 
-BROKEN_LINE = "broken_line"
-
+_NO_TEXT = "\0null"  # stands for a cell without quotes or text while it is read
 
 def read_csv(
     spark: SparkSession, path: str, schema: T.StructType | None = None, *, quoted: bool = False
 ) -> DataFrame:
     """A folder (or file) of CSV with a header row. ``quoted=True`` reads
-    cells that contain commas, line breaks and quotes doubled inside quotes."""
+    cells that contain commas, line breaks and quotes doubled inside quotes; an
+    empty cell is then null and ``""`` is empty text. Such a file can't be split,
+    so a large export should come as many files."""
     reader = spark.read.option("header", True)
     if quoted:
         reader = reader.option("quote", '"').option("escape", '"').option("multiLine", True)
+        reader = reader.option("nullValue", _NO_TEXT).option("emptyValue", "")
     if schema is None:
         reader = reader.option("inferSchema", True)
     else:
@@ -37,28 +38,6 @@ def read_json(spark: SparkSession, path: str, schema: T.StructType | None = None
     return reader.json(path)
 
 
-def landing_schema() -> T.StructType:
-    """Landed lines and, of one that cannot be read, its text."""
-    return T.StructType([*schemas.LANDING.fields, T.StructField(BROKEN_LINE, T.StringType())])
-
-
-def with_file_details(landed: DataFrame) -> DataFrame:
-    """``file_name`` and ``landed_at`` of each line from its file, unless the line has its own."""
-    return landed.withColumns(
-        {
-            "file_name": F.coalesce("file_name", "_metadata.file_path"),
-            "landed_at": F.coalesce("landed_at", F.col("_metadata.file_modification_time").cast("timestamp_ntz")),
-        }
-    )
-
-
-def read_landing(spark: SparkSession, path: str) -> DataFrame:
-    """A landing folder of newline-delimited JSON as it arrives. No line is lost:
-    one that cannot be read keeps its text in ``broken_line``."""
-    reader = spark.read.schema(landing_schema()).option("columnNameOfCorruptRecord", BROKEN_LINE)
-    return with_file_details(reader.json(path))
-
-
 def read_parquet(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     reader = spark.read
     if schema is not None:

@@ -1,6 +1,7 @@
 """Landing folders as they arrive, long and odd texts, and the keyed merge
 without success markers. All rows here are made up."""
 
+import datetime as dt
 import json
 import os
 import tempfile
@@ -11,34 +12,91 @@ from tessera.functions.coding import parse_string_array
 from tessera.functions.timefmt import parse_event_time
 from tessera.operators.members import member_lookup, register_sql_member_lookup
 from tessera.operators.upsert import read_upserted, upsert_batch
-from tessera.plans.ingest import customer_current, ingest_transactions
-from tessera.sources.schemas import LANDING
+from tessera.plans.ingest import customer_current, ingest_transactions, load_landing_folder
+from tessera.sources.landing import broken_lines, loaded_rows
+from tessera.sources.readers import read_csv
+from tessera.sources.schemas import LANDING, PATIENTS, TRANSACTION_TABLE
 from tessera.streaming import landing
 
 
+GOOD = [
+    {"transaction_id": "a", "ts": "2025-01-01 10:00:00.", "amount": 1.5},
+    {"transaction_id": "n", "customer_id": None, "unknown": [1, 2]},
+    {"transaction_id": "own", "file_name": "f1", "landed_at": "2025-07-01T08:30:00.250000"},
+]
+BROKEN = [
+    '{"transaction_id": "b", "amount": ',  # cut off
+    '{"transaction_id": "c", "amount": "abc"}',  # a value of another type
+    '{"transaction_id": "d", "customer_id": 1.5}',
+    '{"transaction_id": "e"}{"transaction_id": "f"}',  # two objects on one line
+    '{"transaction_id": "g"} and more',
+    '[{"transaction_id": "h"}]',
+    "null",
+    "",
+    "  ",
+]
+
+
 def landed_folder():
-    """One good payload line, which names no file, and one broken line."""
+    """Two files of good and broken lines."""
     folder = tempfile.mkdtemp(prefix="landing-")
-    with open(os.path.join(folder, "a.json"), "w") as handle:
-        handle.write(json.dumps({"transaction_id": "a", "ts": "2025-01-01 10:00:00.", "amount": 1.5}) + "\n")
-        handle.write('{"transaction_id": "b", "amount": \n')
+    lines = [json.dumps(x) for x in GOOD] + BROKEN
+    for name, some in (("a.json", lines[::2]), ("b.json", lines[1::2])):
+        with open(os.path.join(folder, name), "w") as handle:
+            handle.writelines(line + "\n" for line in some)
     return folder
 
 
-def test_batch_takes_file_details_and_keeps_broken_lines(spark):
+def assert_every_line_is_kept(rows, broken):
+    assert sorted(r.transaction_id for r in rows) == ["a", "n", "own"]
+    assert sorted(r.raw_line for r in broken) == sorted(BROKEN)
+    assert all(r.file_name.endswith((".json", "f1")) for r in [*rows, *broken])
+    assert all(r.landed_at is not None for r in broken)
+
+
+def test_batch_keeps_every_line(spark):
     target = tempfile.mkdtemp(prefix="table-") + "/transactions"
-    (row,) = ingest_transactions(spark, landed_folder(), target).collect()
-    assert row.transaction_id == "a" and row.file_name.endswith("a.json")
-    (broken,) = spark.read.parquet(f"{target}_broken").collect()
-    assert broken.broken_line.startswith('{"transaction_id": "b"') and broken.landed_at is not None
+    rows = ingest_transactions(spark, landed_folder(), target)
+    assert rows.columns == list(TRANSACTION_TABLE.fieldNames())
+    stored = spark.read.schema(landing.INGESTED_SCHEMA).parquet(target)
+    assert_every_line_is_kept(rows.collect(), broken_lines(stored).collect())
+    (own,) = loaded_rows(stored).where("transaction_id = 'own'").collect()
+    assert own.file_name == "f1" and own.landed_at == dt.datetime(2025, 7, 1, 8, 30, 0, 250_000)
+    assert broken_lines(stored).select("raw_line").count() == len(BROKEN)  # also where Spark reads one column alone
+
+
+def test_landing_folder_in_a_catalog_table(spark):
+    spark.sql("CREATE SCHEMA IF NOT EXISTS tessera_test")
+    stored = load_landing_folder(spark, landed_folder(), "tessera_test.landed")
+    assert_every_line_is_kept(loaded_rows(stored).collect(), broken_lines(stored).collect())
+
 
+def test_stream_keeps_every_line_through_a_restart(spark):
+    root, folder = tempfile.mkdtemp(prefix="ingest-"), landed_folder()
+    for _ in range(2):
+        landing.incremental_ingest(landing.landing_stream(spark, folder, 1), f"{root}/table", f"{root}/log").awaitTermination()
+        stored = landing.read_ingested(spark, f"{root}/table")
+        assert_every_line_is_kept(loaded_rows(stored).collect(), broken_lines(stored).collect())
 
-def test_stream_keeps_broken_lines(spark):
+
+def test_keyed_stream_keeps_broken_lines(spark):
     state = tempfile.mkdtemp(prefix="state-")
     landing.run(landing.landing_stream(spark, landed_folder()), state)
-    (row,) = landing.read_accepted(spark, state).collect()
-    assert row.transaction_id == "a" and row.file_name.endswith("a.json")
-    assert spark.read.parquet(f"{state}/broken").count() == 1
+    assert_every_line_is_kept(landing.read_accepted(spark, state).collect(), spark.read.parquet(f"{state}/broken").collect())
+
+
+def test_an_empty_folder_gives_an_empty_table(spark):
+    folder = tempfile.mkdtemp(prefix="landing-")
+    open(os.path.join(folder, "a.json"), "w").close()
+    assert ingest_transactions(spark, folder, tempfile.mkdtemp(prefix="table-") + "/t").count() == 0
+
+
+def test_exports_keep_empty_text_line_breaks_and_outer_spaces(spark):
+    folder = tempfile.mkdtemp(prefix="export-")
+    with open(os.path.join(folder, "m.csv"), "w", newline="") as handle:
+        handle.write('tax_id,name,address,plan\n007," Ana, ""A"" ","Rua 1\r\nfundos\n",""\n,Bia,,\n')
+    rows = read_csv(spark, folder, PATIENTS, quoted=True).collect()
+    assert {tuple(r) for r in rows} == {("007", ' Ana, "A" ', "Rua 1\r\nfundos\n", ""), (None, "Bia", None, None)}
 
 
 def test_merge_does_not_need_success_markers(spark):
