@@ -72,6 +72,13 @@ def address_key(col: Column | str) -> Column:
     return F.trim(F.regexp_replace(upper, "[^A-Z0-9]+", " "))
 
 
+def address_key_sql(expression: str) -> str:
+    """:func:`address_key` as Spark SQL text, for functions defined in SQL."""
+    src, dst = accent_fold_table()
+    folded = f"regexp_replace(translate({expression}, '{src}', '{dst}'), '\\\\p{{M}}+', '')"
+    return f"trim(regexp_replace(upper({folded}), '[^A-Z0-9]+', ' '))"
+
+
 def normalise_tax_id(col: Column | str) -> Column:
     """Eleven-digit tax id text: keep ASCII digits, left-pad to 11 when 1 to 11
     remain, otherwise null. Punctuated, padded and zero-stripped spellings of

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.text import address_key, normalise_tax_id
+from tessera.functions.text import address_key, address_key_sql, normalise_tax_id
 
 
 def normalise_members(patients: DataFrame) -> DataFrame:
@@ -98,3 +98,20 @@ def register_sql_member_lookup(spark: SparkSession, members_view: str, name: str
         """
     )
     return name
+
+
+def register_sql_geocode_address(spark: SparkSession, places: DataFrame, name: str = "geocode_address") -> str:
+    """Register ``name(address STRING)`` as a SQL function that gives the latitude
+    and longitude of an address, both null if the gazetteer has no entry. Called
+    for a table of addresses, it is planned as one join with the gazetteer."""
+    places_by_key(places).createOrReplaceTempView(f"{name}_places")
+    spark.sql(
+        f"""
+        CREATE OR REPLACE TEMPORARY FUNCTION {name}(address STRING)
+        RETURNS STRUCT<latitude: DOUBLE, longitude: DOUBLE>
+        RETURN coalesce(
+            (SELECT any_value(struct(latitude, longitude)) FROM {name}_places WHERE addr_key = {address_key_sql(f"{name}.address")}),
+            struct(CAST(NULL AS DOUBLE) AS latitude, CAST(NULL AS DOUBLE) AS longitude))
+        """
+    )
+    return name

@@ -3,12 +3,10 @@
 Single-point search (:func:`nearest_providers`) filters on specialty and
 plan, cuts with a latitude-longitude box, measures the survivors and keeps a
 top-k next to its sort. Many-point search (:func:`nearest_providers_batch`)
-is a range join rewritten as an equi-join on grid cells: each doctor sits in
-one cell, each search visits the cells its circle touches, and the join key
-also carries specialty and plan, so no pair is formed that could not match.
-Doctors that share exact coordinates (many share one building) are cut to
-the ``k`` lowest ids per coordinate and key before the join: they tie on
-distance for every search, so no other one of them can reach a top-k.
+goes by an octree (``octree``). Where only the presence of a doctor counts
+(:func:`covered_points`), a grid serves: each doctor sits in one cell, each search
+visits the cells its circle touches, and the join key also carries specialty
+and plan, so no pair is formed that could not match.
 """
 
 from __future__ import annotations
@@ -20,8 +18,8 @@ from pyspark.sql import functions as F
 
 from tessera.functions.coding import parse_string_array
 from tessera.functions.geo import EARTH_RADIUS_KM, haversine_km, longitude_gap, search_box, search_box_cols
+from tessera.operators.octree import POINT_KEY, in_space, nearest_points, straight_km
 from tessera.sources.schemas import DOCTOR_COLUMNS
-from tessera.sources.storage import cut_lineage
 
 KM_PER_DEGREE_BOX = 111.0
 DEFAULT_KM = 20.0
@@ -223,74 +221,6 @@ def _joinable(
     return branches
 
 
-def candidate_pairs(
-    searches: DataFrame, doctors: DataFrame, km: float = DEFAULT_KM, thin_to: int | None = DEFAULT_K
-) -> DataFrame:
-    """Every (search, eligible doctor) pair within ``km``.
-
-    ``searches`` carries ``s_lat``, ``s_lon``, ``s_plan`` and ``s_spec`` (an
-    upper-cased specialty, or null for "any specialty") besides its own key
-    columns; ``doctors`` is the parsed registry. Adds ``doctor_id`` and
-    ``distance_km``. With ``thin_to`` set, doctors sharing a coordinate are
-    cut to that many per key first (exact for a top-``thin_to``)."""
-    parts = []
-    for side, keyed, cond in _joinable(searches, doctors, km, thin_to):
-        joined = side.join(keyed, cond, "inner")
-        parts.append(joined.drop("cell_lat", "cell_lon", "d_cell_lat", "d_cell_lon", "d_plan", "d_spec"))
-    pairs = parts[0].unionByName(parts[1])
-    measured = pairs.withColumn("distance_km", haversine_km("s_lat", "s_lon", "latitude", "longitude"))
-    return measured.where(F.col("distance_km") <= F.lit(float(km))).drop("latitude", "longitude")
-
-
-POINT_KEY = ("s_lat", "s_lon", "s_plan", "s_spec")
-
-# Search radii tried in turn, as fractions of the query radius.
-LEVELS = (1 / 8, 1.0)
-
-
-def rank_nearest(pairs: DataFrame, key: list[str], k: int) -> DataFrame:
-    """Rank each key's pairs by distance then doctor id; keep ranks 1..k.
-    Spark plans the ``rank <= k`` filter as a partial group limit before the
-    shuffle, so no key moves more than ``k`` rows per map task."""
-    order = Window.partitionBy(*key).orderBy("distance_km", "doctor_id")
-    ranked = pairs.withColumn("rank", F.row_number().over(order).cast("int"))
-    return ranked.where(F.col("rank") <= k)
-
-
-def _same_point(left: DataFrame, right: DataFrame) -> list[Column]:
-    return [left[c].eqNullSafe(right[c]) for c in POINT_KEY]
-
-
-def nearest_points(points: DataFrame, doctors: DataFrame, km: float = DEFAULT_KM, k: int = DEFAULT_K,
-                   levels: tuple[float, ...] = LEVELS) -> DataFrame:
-    """For distinct search points, the ``k`` nearest eligible doctors within
-    ``km``.
-
-    The search goes level by level. A level searches a smaller radius ``r``
-    with cells of that size; a point with ``k`` doctors within ``r`` is finished,
-    since every doctor within ``r`` was a candidate. Only unfinished points go on
-    to a larger radius, so points in dense cities are settled among few
-    candidates. Each level's result is checkpointed to cut lineage."""
-    remaining = points.select(*POINT_KEY)
-    if len(levels) > 1:
-        remaining = cut_lineage(remaining)
-    found: list[DataFrame] = []
-    for i, fraction in enumerate(levels):
-        radius = km * fraction
-        ranked = rank_nearest(candidate_pairs(remaining, doctors, radius, thin_to=k), list(POINT_KEY), k)
-        if i == len(levels) - 1:
-            found.append(ranked)
-            break
-        ranked = cut_lineage(ranked)
-        full = ranked.where(F.col("rank") == k).select(*POINT_KEY)
-        found.append(ranked.join(full, _same_point(ranked, full), "left_semi"))
-        remaining = cut_lineage(remaining.join(full, _same_point(remaining, full), "left_anti"))
-    out = found[0]
-    for part in found[1:]:
-        out = out.unionByName(part)
-    return out
-
-
 def nearest_providers_batch(
     searches: DataFrame,
     doctors: DataFrame,
@@ -340,10 +270,20 @@ def register_sql_nearest_providers(
     """Register ``name(lat, lon, specialty, plan, km DEFAULT 20)`` as a SQL
     table function over ``doctors_view``; arguments go by position or name.
 
-    Call it directly in ``FROM``. Do not call it through ``LATERAL`` from
-    another table: a table function with ``ORDER BY ... LIMIT`` is then
-    decorrelated into one global limit and returns wrong rows; use
-    :func:`nearest_providers_batch` for many points instead."""
+    The arguments may be columns of another table in the same ``FROM``:
+    ``SELECT ... FROM points, LATERAL name(lat, lon, specialty, plan)``. Each of its
+    rows gets its own ``k`` doctors, because ranks come from a window, which
+    Spark keeps apart by row where it would share out one ``LIMIT``. Doctors are
+    found by the cubes around a point, so the search is an equality join."""
+    side = straight_km(DEFAULT_KM)
+    cubes = {f"c{a}": F.floor(value / side) for a, value in in_space("latitude", "longitude").items()}
+    spark.table(doctors_view).where("latitude is not null and longitude is not null").withColumns(cubes).createOrReplaceTempView(f"{name}_doctors")
+    flat = f"cos(radians({name}.lat)) * {EARTH_RADIUS_KM}D"
+    point = {"x": f"{flat} * cos(radians({name}.lon))", "y": f"{flat} * sin(radians({name}.lon))", "z": f"sin(radians({name}.lat)) * {EARTH_RADIUS_KM}D"}
+    reach = f"2 * {EARTH_RADIUS_KM}D * sin(least({name}.km / {EARTH_RADIUS_KM}D, pi()) / 2) * (1 + 1e-9D)"
+    near = {a: f"sequence(floor(({v} - {reach}) / {side}D), floor(({v} + {reach}) / {side}D))" for a, v in point.items()}
+    around = f"""explode(flatten(transform({near["x"]}, x ->
+                flatten(transform({near["y"]}, y -> transform({near["z"]}, z -> struct(x, y, z)))))))"""
     spark.sql(
         f"""
         CREATE OR REPLACE TEMPORARY FUNCTION {name}(
@@ -352,26 +292,24 @@ def register_sql_nearest_providers(
                        district STRING, accepted_plans ARRAY<STRING>, latitude DOUBLE, longitude DOUBLE,
                        distance_km DOUBLE)
         RETURN
-        WITH eligible AS (
-            SELECT doctor_id, name, specialty, address, district, accepted_plans, latitude, longitude,
-                   2 * {EARTH_RADIUS_KM} * asin(sqrt(least(1.0D,
-                       pow(sin(radians(latitude - {name}.lat) / 2), 2)
-                       + cos(radians({name}.lat)) * cos(radians(latitude))
-                         * pow(sin(radians(longitude - {name}.lon) / 2), 2)))) AS distance_km
-            FROM {doctors_view}
-            WHERE latitude IS NOT NULL AND longitude IS NOT NULL
-              AND ({name}.specialty IS NULL OR upper(specialty) = upper({name}.specialty))
-              AND array_contains(accepted_plans, {name}.plan)
-              AND latitude BETWEEN {name}.lat - degrees({name}.km / {EARTH_RADIUS_KM}) * (1 + 1e-9) - 1e-12
-                               AND {name}.lat + degrees({name}.km / {EARTH_RADIUS_KM}) * (1 + 1e-9) + 1e-12
-        )
-        , nearest AS (
-            SELECT * FROM eligible WHERE distance_km <= {name}.km
-            ORDER BY distance_km, doctor_id LIMIT {int(k)}
-        )
-        SELECT CAST(row_number() OVER (ORDER BY distance_km, doctor_id) AS INT) AS rank,
+        SELECT CAST(rank AS INT) AS rank,
                doctor_id, name, specialty, address, district, accepted_plans, latitude, longitude, distance_km
-        FROM nearest ORDER BY distance_km, doctor_id
+        FROM (
+            SELECT *, row_number() OVER (ORDER BY distance_km, doctor_id) AS rank
+            FROM (
+                SELECT d.doctor_id, d.name, d.specialty, d.address, d.district, d.accepted_plans, d.latitude, d.longitude,
+                       2 * {EARTH_RADIUS_KM} * asin(sqrt(least(1.0D,
+                           pow(sin(radians(d.latitude - {name}.lat) / 2), 2)
+                           + cos(radians({name}.lat)) * cos(radians(d.latitude))
+                             * pow(sin(radians(d.longitude - {name}.lon) / 2), 2)))) AS distance_km
+                FROM (SELECT {around} AS cube) AS c
+                JOIN {name}_doctors AS d ON d.cx = c.cube.x AND d.cy = c.cube.y AND d.cz = c.cube.z
+                WHERE ({name}.specialty IS NULL OR upper(d.specialty) = upper({name}.specialty))
+                  AND array_contains(d.accepted_plans, {name}.plan)
+            )
+            WHERE distance_km <= {name}.km
+        )
+        WHERE rank <= {int(k)}
         """
     )
     return name

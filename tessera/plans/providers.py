@@ -1,9 +1,8 @@
 """Provider-search jobs: the doctor registry, the member file, the gazetteer
 and the assistant's requests.
 
-Single-point searches use a fixed test point in São Paulo. Lookups by tax id
-use the member behind the most requests, found by Spark from the requests
-table, so the lookup always reads the tables it is given.
+Single-point searches use a fixed test point in São Paulo, and lookups by tax
+id the least id of the member table.
 
 The ``*_SQL`` constants state the same results in DuckDB SQL over views
 named after the input tables; the test suite compares the two.
@@ -17,7 +16,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.coding import JSON_STRING_ARRAY_PATTERN
-from tessera.functions.text import normalise_tax_id
 from tessera.operators import members as mb
 from tessera.operators import providers as pv
 from tessera.operators import requests as rq
@@ -80,33 +78,24 @@ def sql_nearest_providers(spark: SparkSession, folder: str) -> DataFrame:
     return spark.sql(f"SELECT * FROM {name}({TEST_LAT}D, {TEST_LON}D, '{TEST_SPECIALTY}', '{TEST_PLAN}')")
 
 
-def busiest_requester(spark: SparkSession, folder: str) -> str | None:
-    """The normalised tax id behind the most requests (ties to the lowest):
-    one scalar, computed by an aggregate and a top-1."""
-    row = (
-        _requests(spark, folder)
-        .select(normalise_tax_id("tax_id").alias("tax_id"))
-        .where(F.col("tax_id").isNotNull())
-        .groupBy("tax_id")
-        .count()
-        .orderBy(F.desc("count"), F.asc("tax_id"))
-        .first()
-    )
-    return None if row is None else row.tax_id
+def _example_id(members: DataFrame) -> str | None:
+    """The least tax id of the member table, looked up as an example."""
+    return members.agg(F.min("tax_id")).first()[0]
 
 
 def member_lookup(spark: SparkSession, folder: str) -> DataFrame:
     members = mb.normalise_members(_patients(spark, folder))
-    return mb.member_lookup(members, busiest_requester(spark, folder))
+    return mb.member_lookup(members, _example_id(members))
 
 
 def sql_member_lookup(spark: SparkSession, folder: str) -> DataFrame:
     """The lookup through the registered SQL table function."""
     suffix = uuid.uuid4().hex[:12]
     view = f"members_{suffix}"
-    mb.normalise_members(_patients(spark, folder)).createOrReplaceTempView(view)
+    members = mb.normalise_members(_patients(spark, folder))
+    members.createOrReplaceTempView(view)
     name = mb.register_sql_member_lookup(spark, view, f"member_lookup_{suffix}")
-    wanted = busiest_requester(spark, folder)
+    wanted = _example_id(members)
     argument = "NULL" if wanted is None else f"'{wanted}'"
     return spark.sql(f"SELECT * FROM {name}({argument})")
 
@@ -115,6 +104,34 @@ def geocode_addresses(spark: SparkSession, folder: str) -> DataFrame:
     return mb.geocode_addresses(_patients(spark, folder), _places(spark, folder))
 
 
+def sql_geocode_address(spark: SparkSession, folder: str) -> DataFrame:
+    """Every distinct member address through the registered SQL function."""
+    suffix = uuid.uuid4().hex[:12]
+    _patients(spark, folder).createOrReplaceTempView(f"patients_{suffix}")
+    name = mb.register_sql_geocode_address(spark, _places(spark, folder), f"geocode_{suffix}")
+    addresses = f"SELECT DISTINCT address FROM patients_{suffix} WHERE address IS NOT NULL"
+    return spark.sql(f"SELECT address, {name}(address) AS location FROM ({addresses})")
+
+
+def sql_doctor_search_join(spark: SparkSession, folder: str) -> DataFrame:
+    """The SQL doctor search applied to every request ready for search."""
+    suffix = uuid.uuid4().hex[:12]
+    triage_requests(spark, folder).where("status = 'ready'").createOrReplaceTempView(f"ready_{suffix}")
+    view = pv.register_doctors_view(doctors(spark, folder), f"doctors_{suffix}")
+    name = pv.register_sql_nearest_providers(spark, view, f"nearest_providers_{suffix}")
+    return spark.sql(
+        f"""SELECT r.request_id, d.rank, d.doctor_id, d.distance_km
+        FROM ready_{suffix} AS r, LATERAL {name}(r.latitude, r.longitude, r.specialty, r.plan) AS d"""
+    )
+
+
+def unmet_search_demand(spark: SparkSession, folder: str) -> DataFrame:
+    return rq.unmet_search_demand(
+        _requests(spark, folder), _patients(spark, folder), _places(spark, folder),
+        load_table(spark, folder, "place_districts"), doctors(spark, folder),
+    )
+
+
 def extract_specialty(spark: SparkSession, folder: str) -> DataFrame:
     return rq.extract_specialty(_requests(spark, folder))
 
@@ -236,15 +253,10 @@ ORDER BY distance_km, doctor_id LIMIT 10
 
 SQL_NEAREST_PROVIDERS_SQL = NEAREST_PROVIDERS_SQL
 
-_BUSIEST_SQL = f"""
-(SELECT tax_id FROM (SELECT {norm_tax_id_sql('tax_id')} AS tax_id FROM search_requests)
- WHERE tax_id IS NOT NULL GROUP BY tax_id ORDER BY count(*) DESC, tax_id LIMIT 1)
-"""
-
 MEMBER_LOOKUP_SQL = f"""
 SELECT name, tax_id, address, plan
 FROM (SELECT name, {norm_tax_id_sql('tax_id')} AS tax_id, address, plan FROM patients)
-WHERE tax_id = {_BUSIEST_SQL}
+WHERE tax_id = (SELECT min({norm_tax_id_sql('tax_id')}) FROM patients)
 """
 
 SQL_MEMBER_LOOKUP_SQL = MEMBER_LOOKUP_SQL
@@ -355,6 +367,22 @@ SELECT request_id, rank, {_DOC_COLS}, distance_km FROM (
 WHERE rank <= 10
 """
 
+SQL_DOCTOR_SEARCH_JOIN_SQL = f"SELECT request_id, rank, doctor_id, distance_km FROM ({PROVIDER_REFERRALS_SQL})"
+
+SQL_GEOCODE_ADDRESS_SQL = f"SELECT DISTINCT address, location FROM ({GEOCODE_ADDRESSES_SQL}) WHERE address IS NOT NULL"
+
+UNMET_SEARCH_DEMAND_SQL = _TRIAGE_CTE_SQL.replace("WITH x AS (SELECT 1)", DOCTORS_SQL.rstrip() + "\n, x AS (SELECT 1)") + f"""
+, home AS (
+  SELECT r.request_id, nullif({addr_key_sql('d.district')}, '') AS district
+  FROM search_requests r LEFT JOIN mor m ON m.tax_id = {norm_tax_id_sql('r.tax_id')}
+  LEFT JOIN places p ON p.addr_key = {addr_key_sql('m.address')} LEFT JOIN place_districts d USING (place_id))
+SELECT h.district, t.spec AS specialty, t.m_plan AS plan, count(*) AS requests,
+       count(*) FILTER (NOT EXISTS (
+         SELECT 1 FROM doc d WHERE upper(d.specialty) = upper(t.spec) AND list_contains(d.accepted_plans, t.m_plan)
+           AND {haversine_sql('t.latitude', 't.longitude', 'd.latitude', 'd.longitude')} <= {TEST_KM})) AS unmet_requests
+FROM triage t JOIN home h USING (request_id) WHERE t.status = 'ready' GROUP BY ALL
+"""
+
 PROVIDER_SUPPLY_BY_DISTRICT_SQL = DOCTORS_SQL + """
 SELECT district, upper(specialty) AS specialty, plan, count(DISTINCT doctor_id) AS doctors
 FROM (SELECT doctor_id, district, specialty, unnest(list_distinct(accepted_plans)) AS plan FROM doc)

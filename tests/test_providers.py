@@ -23,6 +23,9 @@ CASES = [
     (jobs.provider_referrals, jobs.PROVIDER_REFERRALS_SQL),
     (jobs.member_request_history, jobs.MEMBER_REQUEST_HISTORY_SQL),
     (jobs.members_by_district, jobs.MEMBERS_BY_DISTRICT_SQL),
+    (jobs.sql_geocode_address, jobs.SQL_GEOCODE_ADDRESS_SQL),
+    (jobs.sql_doctor_search_join, jobs.SQL_DOCTOR_SEARCH_JOIN_SQL),
+    (jobs.unmet_search_demand, jobs.UNMET_SEARCH_DEMAND_SQL),
     (jobs.provider_supply_by_district, jobs.PROVIDER_SUPPLY_BY_DISTRICT_SQL),
 ]
 

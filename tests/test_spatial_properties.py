@@ -1,9 +1,10 @@
 """The grid joins against a brute-force search over small, made-up point
-sets: dense clusters (settled at the smallest radius), points on both sides
+sets: dense clusters, points on both sides
 of longitude 180, near the poles, co-located doctors and searches for any
 specialty."""
 
 import math
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -11,6 +12,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import types as T
 
+from tessera.operators import octree
 from tessera.operators import providers as pv
 from tessera.sources.schemas import DOCTORS
 
@@ -62,13 +64,14 @@ def _brute(doctors, searches, km, k):
 
 
 @settings(max_examples=6, deadline=None, suppress_health_check=list(HealthCheck))
-@given(seed=st.integers(0, 10_000), km=st.sampled_from([5.0, 20.0, 60.0]), k=st.sampled_from([1, 3, 10]),
-       levels=st.sampled_from([(1.0,), pv.LEVELS]))
-def test_nearest_points_equal_brute_force(spark, seed, km, k, levels):
+@given(seed=st.integers(0, 10_000), km=st.sampled_from([5.0, 20.0, 60.0]), k=st.sampled_from([1, 3, 10]), leaf=st.sampled_from([1, 4, 32]))
+def test_nearest_points_equal_brute_force(spark, seed, km, k, leaf):
     doctors, searches = _world(seed)
     doc_df = spark.createDataFrame(doctors, DOCTORS)
     got = {}
-    for r in pv.nearest_points(spark.createDataFrame(searches, SEARCHES), doc_df, km, k, levels).collect():
+    with mock.patch.object(octree, "LEAF_DOCTORS", leaf):
+        found = pv.nearest_points(spark.createDataFrame(searches, SEARCHES), doc_df, km, k).collect()
+    for r in found:
         got.setdefault((r.s_lat, r.s_lon, r.s_plan, r.s_spec), []).append((r.rank, r.doctor_id))
     expected = _brute(doctors, searches, km, k)
     for s, ids in expected.items():
