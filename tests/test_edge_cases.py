@@ -171,3 +171,21 @@ def test_profile_counts_minus_zero_as_zero(spark):
     df = spark.createDataFrame([(0.0,), (-0.0,), (None,), (1.5,)], "amount double")
     row = qa.column_profile(df).first()
     assert (row.rows, row.nulls, row.distinct_values) == (4, 1, 2)
+
+
+def test_unmet_demand_counts_members_without_plan_district_or_doctor(spark):
+    from tessera.operators.requests import unmet_search_demand
+
+    # made-up members and requests
+    table = spark.createDataFrame
+    patients = table([("1", "A", "Rua 1", "Ouro"), ("2", "B", "Rua 1", None), ("3", "C", "Rua 2", "Ouro"), ("4", "D", "Rua 3", "Prata")],
+                     "tax_id string, name string, address string, plan string")
+    places = table([(10, "RUA 1", 1.0, 1.0), (11, "RUA 2", 1.0, 1.1), (12, "RUA 3", 1.0, 1.0)], "place_id bigint, address string, latitude double, longitude double")
+    districts = table([(10, "Centro "), (11, " - ")], "place_id bigint, district string")
+    asked = [("1", "cardiologia"), ("1", "cardiologia"), ("2", "cardiologia"), ("3", "pediatria"), ("4", "cardiologia"), ("0", "cardiologia"), ("1", "?")]
+    requests = table([(i, dt.datetime(2025, 7, 1), t, m) for i, (t, m) in enumerate(asked)], "request_id bigint, received_at timestamp_ntz, tax_id string, message string")
+    doctors = table([(1, "x", "CARDIOLOGIA", "a", "d", ["Ouro"], 1.0, 1.0), (2, "y", "Pediatria", "a", "d", ["Ouro"], 9.0, 9.0)],
+                    "doctor_id bigint, name string, specialty string, address string, district string, accepted_plans array<string>, latitude double, longitude double")
+    got = {tuple(r) for r in unmet_search_demand(requests, patients, places, districts, doctors).collect()}
+    assert got == {("CENTRO", "Cardiologia", "Ouro", 2, 0), ("CENTRO", "Cardiologia", None, 1, 1),
+                   (None, "Pediatria", "Ouro", 1, 1), (None, "Cardiologia", "Prata", 1, 1)}

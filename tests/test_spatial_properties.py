@@ -101,3 +101,32 @@ def test_bounding_box_never_drops_a_point_within_the_radius(spark, lat, lon):
     kept = {r.doctor_id for r in pv.filter_bounding_box(df, lat, lon, 20.0).collect()}
     near = {r[0] for r in rows if _haversine(lat, lon, r[6], r[7]) <= 20.0}
     assert near <= kept
+
+
+@pytest.mark.parametrize("near", [3, 40])
+def test_a_crowded_district_at_the_edge_costs_few_candidates(spark, near):
+    rng = np.random.default_rng(2)
+    district = [0.12, 0.12] + rng.normal(0, 0.01, (4_000, 2))  # about 19 km off
+    spots = np.concatenate([rng.normal(0, 0.01, (near, 2)), district])
+    doctors = [(i, "d", "Cardiologia", "a", "x", ["Ouro"], float(la), float(lo)) for i, (la, lo) in enumerate(spots)]
+    points = spark.createDataFrame([(0.0, 0.0, "Ouro", "CARDIOLOGIA")], SEARCHES)
+    doc_df = spark.createDataFrame(doctors, DOCTORS)
+    assert octree.candidates(points, doc_df, 20.0, 10).count() <= 12 * octree.LEAF_DOCTORS
+    got = [r.doctor_id for r in pv.nearest_points(points, doc_df, 20.0, 10).orderBy("rank").collect()]
+    assert got == _brute(doctors, [(0.0, 0.0, "Ouro", "CARDIOLOGIA")], 20.0, 10)[(0.0, 0.0, "Ouro", "CARDIOLOGIA")]
+
+
+def test_sql_search_gives_each_row_of_a_table_its_own_doctors(spark):
+    doctors, searches = _world(11)
+    searches += searches[:2] + [(None, 1.0, "Ouro", None), (1.0, 1.0, None, None)]
+    view = pv.register_doctors_view(spark.createDataFrame(doctors, DOCTORS), "lateral_doctors")
+    name = pv.register_sql_nearest_providers(spark, view, "lateral_search", k=3)
+    rows = [(i, *s, float(km)) for i, s in enumerate(searches) for km in (5, 60)]
+    spark.createDataFrame(rows, "id int, lat double, lon double, plan string, spec string, km double").createOrReplaceTempView("lateral_points")
+    found = spark.sql(f"SELECT p.id, p.km, d.rank, d.doctor_id FROM lateral_points p, LATERAL {name}(lat, lon, spec, plan, km) d").collect()
+    got = {}
+    for r in sorted(found):
+        got.setdefault((r.id, r.km), []).append(r.doctor_id)
+    for i, *s, km in rows:
+        expected = _brute(doctors, [tuple(s)], km, 3)[tuple(s)] if None not in s[:3] else []
+        assert got.get((i, km), []) == expected
