@@ -55,9 +55,9 @@ LAST_NAMES = ("Almeida", "Barbosa", "Cardoso", "Duarte", "Esteves", "Ferreira",
 CURRENCIES = ("BRL", "USD", "EUR", "GBP", "ARS", "JPY", "CHF", "CAD")
 
 
-def uniform(seed: int, draw: int) -> Column:
-    """A uniform double in [0, 1) for each row id, fixed by (seed, id, draw)."""
-    bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col("id"), F.lit(draw)), 11)
+def uniform(seed: int, draw: int, key: str = "id") -> Column:
+    """A uniform double in [0, 1) for each row's ``key``, fixed by (seed, key, draw)."""
+    bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(key), F.lit(draw)), 11)
     return bits.cast("double") / F.lit(float(1 << 53))
 
 
@@ -102,6 +102,47 @@ def _uuid(seed: int) -> Column:
     )
 
 
+# The field that each planted fault breaks, equally likely.
+BREAKABLE_FIELDS = ("ts", "merchant_name", "amount", "installments", "card_brand", "card_bin", "cardholder")
+CHARGEBACK = "chargeback"
+UNCHANGED = "none"
+CHANGES = (*BREAKABLE_FIELDS, CHARGEBACK, UNCHANGED)
+
+
+def inject_changes(
+    txns: DataFrame, card_bins: DataFrame, chargeback_rate: float = 2 / 7, fault_rate: float = 1 / 7, seed: int = 42
+) -> DataFrame:
+    """Landed transactions with some turned into chargebacks and one field broken in
+    others, named in ``change``. Either rate may be 0.
+
+    What happens to a transaction depends on ``seed`` and its id alone, so any
+    order or partitioning, and any other rows beside it, give the same result."""
+    draw = lambda n: uniform(seed, n, "transaction_id")
+    broken = F.element_at(F.array(*map(F.lit, BREAKABLE_FIELDS)), pick(draw(2), len(BREAKABLE_FIELDS)).cast("int") + 1)
+    share = draw(1)
+    change = F.when(share < chargeback_rate, CHARGEBACK).when(share < chargeback_rate + fault_rate, broken).otherwise(UNCHANGED)
+    late = F.timestamp_add("MINUTE", (pick(draw(3), 5) + 1) * 60 + pick(draw(4), 31), F.col("landed_at"))
+    # one array of each brand's numbers: a uniform brand, then a uniform number of it
+    brands = card_bins.groupBy("card_brand").agg(F.sort_array(F.collect_set("card_bin")).alias("bins"))
+    brands = brands.agg(F.sort_array(F.collect_list(F.struct("card_brand", "bins"))).alias("brands")).scalar()
+    brand = F.get(brands, pick(draw(5), F.size(brands)).cast("int"))["bins"]
+    values = {
+        "ts": F.date_format(late, "yyyy-MM-dd HH:mm:ss.SSSSSS"),
+        "merchant_name": F.lit(None).cast("string"),
+        "amount": -F.col("amount"),
+        "installments": F.lit(0).cast("bigint"),
+        "card_brand": F.lit(UNKNOWN_BRAND),
+        "card_bin": F.get(brand, pick(draw(6), F.size(brand)).cast("int")),
+        "cardholder": F.lit(None).cast("string"),
+    }
+    named = txns.withColumn("change", change)
+    chargeback = F.col("change") == CHARGEBACK
+    new = {c: F.when(F.col("change") == c, v).otherwise(F.col(c)) for c, v in values.items()}
+    new["amount"] = F.when(chargeback | (F.col("change") == "amount"), values["amount"]).otherwise(F.col("amount"))
+    new["txn_type"] = F.when(chargeback, "estorno").otherwise(F.col("txn_type"))
+    return named.withColumns(new)
+
+
 def _indexed(df: DataFrame, order: list[str], name: str) -> DataFrame:
     return dense_index(df, [F.col(c) for c in order], name)
 

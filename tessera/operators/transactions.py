@@ -30,6 +30,7 @@ from tessera.functions.timefmt import (
     ntz_literal,
     parse_event_time,
 )
+from tessera.operators.spending import window_totals
 from tessera.sources.schemas import TRANSACTION_TABLE
 from tessera.sources.storage import cut_lineage
 
@@ -163,25 +164,19 @@ def daily_counts(txns: DataFrame) -> DataFrame:
     )
 
 
-def sliding_from_daily(daily: DataFrame, days: int = WINDOW_DAYS, value: str = "txn_count") -> DataFrame:
-    """Turn per-day sums into sliding windows of ``days`` days that start at
-    every midnight. A day ``d`` counts in the windows ending at d+1 .. d+days,
-    so each daily row fans out ``days`` times *after* aggregation: the fan-out
-    is bounded by the calendar, not by the number of transactions."""
-    ends = F.explode(F.sequence(F.date_add("day", 1), F.date_add("day", days)))
-    return (
-        daily.select(ends.alias("end_day"), F.col(value))
-        .groupBy("end_day")
-        .agg(F.sum(value).alias(value))
-        .select(F.col("end_day").cast("timestamp_ntz").alias("window_end"), F.col(value))
-    )
+def sliding_from_daily(daily: DataFrame, days: int = WINDOW_DAYS, slide_days: int = 1) -> DataFrame:
+    """Turn per-day counts into windows of ``days`` days that start at the midnight
+    of every ``slide_days``-th day. The fan-out comes *after* aggregation: it is
+    bounded by the calendar, not by the number of transactions."""
+    windows = window_totals(daily, days, slide_days)
+    return windows.select(F.date_add("window_start", days).cast("timestamp_ntz").alias("window_end"), "txn_count")
 
 
-def sliding_count(txns: DataFrame, days: int = WINDOW_DAYS) -> DataFrame:
-    """Transaction counts per ``days``-day window sliding by one day, labelled
+def sliding_count(txns: DataFrame, days: int = WINDOW_DAYS, slide_days: int = 1) -> DataFrame:
+    """Transaction counts per ``days``-day window sliding by ``slide_days``, labelled
     by window end (a midnight), ordered by window end. Null event times count
     nowhere; windows without transactions are absent."""
-    return sliding_from_daily(daily_counts(txns), days).orderBy("window_end")
+    return sliding_from_daily(daily_counts(txns), days, slide_days).orderBy("window_end")
 
 
 def active_customers_sliding(txns: DataFrame, days: int = WINDOW_DAYS) -> DataFrame:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tessera.operators import spending as sp
 from tessera.operators import transactions as tx
 from tessera.sources.readers import load_table
 
@@ -74,6 +75,14 @@ def currency_mix_by_month(spark: SparkSession, folder: str) -> DataFrame:
     return tx.currency_mix_by_month(transactions(spark, folder))
 
 
+def customer_monthly_bills(spark: SparkSession, folder: str) -> DataFrame:
+    return sp.monthly_bills(transactions(spark, folder))
+
+
+def activity_retention(spark: SparkSession, folder: str) -> DataFrame:
+    return sp.activity_retention(transactions(spark, folder))
+
+
 # The first-landed copy of every transaction, with its parsed event time.
 CANONICAL_TRANSACTIONS_SQL = r"""
 WITH txn AS (
@@ -181,3 +190,24 @@ SELECT CAST(date_trunc('month', event_time) AS DATE) AS month_start, currency, c
        sum(amount) AS total_amount
 FROM txn WHERE event_time IS NOT NULL GROUP BY 1, 2
 """
+
+CUSTOMER_MONTHLY_BILLS_SQL = CANONICAL_TRANSACTIONS_SQL + """
+SELECT customer_id, CAST(date_trunc('month', event_time) + to_months(CAST(part AS INTEGER)) AS DATE) AS bill_month, currency,
+       count(*) AS parts_due, sum(amount / installments) AS bill_amount
+FROM txn, unnest(range(installments)) AS parts(part)
+WHERE customer_id IS NOT NULL AND event_time IS NOT NULL AND installments IN (1, 2, 3)
+GROUP BY ALL
+"""
+
+ACTIVITY_RETENTION_SQL = CANONICAL_TRANSACTIONS_SQL + """
+, active AS (SELECT DISTINCT customer_id, date_trunc('month', event_time) AS month FROM txn
+             WHERE customer_id IS NOT NULL AND event_time IS NOT NULL)
+, cohort AS (SELECT customer_id, min(month) AS cohort_month FROM active GROUP BY 1)
+, size AS (SELECT cohort_month, count(*) AS cohort_size FROM cohort GROUP BY 1)
+, later AS (SELECT *, unnest(range(date_diff('month', cohort_month, (SELECT max(month) FROM active)) + 1)) AS months_after FROM size)
+SELECT CAST(l.cohort_month AS DATE) AS cohort_month, CAST(months_after AS INTEGER) AS months_after, cohort_size,
+       count(a.customer_id) AS active_customers, count(a.customer_id) / cohort_size AS retention
+FROM later l LEFT JOIN (SELECT * FROM active JOIN cohort USING (customer_id)) a
+  ON a.cohort_month = l.cohort_month AND a.month = l.cohort_month + to_months(CAST(months_after AS INTEGER))
+GROUP BY l.cohort_month, months_after, cohort_size
+"""

@@ -85,6 +85,22 @@ def transaction_quality_split(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def transaction_table_refresh(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Writes the transaction table from all landed rows so that it keeps its keys,
+    and accounts for every landed row on the day it landed.
+
+    Of each transaction the first row is loaded or, with its reasons, quarantined;
+    its other rows are repeats. All rows are written once, divided by ``status``.
+    The keys of what was loaded are checked before anything is returned."""
+    customers, target = load_table(spark, folder, "bank_customers"), target or table_path(spark, "transactions_by_status")
+    landed = qa.arrivals(_landing(spark, folder), customers, load_table(spark, folder, "card_bins"))
+    table = replace_table(landed, target, "status")
+    broken = qa.key_violations(customers, table.where(F.col("status") == qa.LOADED)).take(1)
+    if broken:
+        raise ValueError(f"the refreshed table breaks a declared rule: {broken[0]}")
+    return qa.landing_account(table)
+
+
 # ----------------------------------------------------------------- DuckDB SQL
 
 
@@ -202,3 +218,17 @@ TRANSACTION_QUALITY_SPLIT_SQL = "WITH x AS (SELECT 1)" + _BINS_SQL + f"""
   LEFT JOIN known k ON k.customer_id = t.customer_id)
 SELECT transaction_id, file_name, reasons, len(reasons) = 0 AS valid FROM r
 """
+
+TRANSACTION_TABLE_REFRESH_SQL = f"""
+WITH reasons AS ({TRANSACTION_QUALITY_SPLIT_SQL})
+, landed AS (
+  SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY landed_at, file_name) AS copy_no FROM txn_landing)
+, judged AS (
+  SELECT l.*, copy_no > 1 AS repeated, (SELECT bool_and(valid) FROM reasons r
+         WHERE r.transaction_id = l.transaction_id AND r.file_name = l.file_name) AS valid
+  FROM landed l)
+SELECT CAST(landed_at AS DATE) AS landed_date, count(*) AS landed_rows, count(*) FILTER (repeated) AS repeated_rows,
+       count(*) FILTER (NOT repeated AND NOT valid) AS quarantined_rows, count(*) FILTER (NOT repeated AND valid) AS loaded_rows,
+       sum(amount) FILTER (NOT repeated AND valid) AS loaded_amount
+FROM judged GROUP BY 1
+"""

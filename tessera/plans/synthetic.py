@@ -5,11 +5,15 @@ of tables, written as landing files and returned as written."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.operators.synthetic import synthesize_transactions
+from tessera.functions.timefmt import parse_event_time
+from tessera.operators.quality import fault_recall, with_faults
+from tessera.operators.synthetic import CHANGES, inject_changes, synthesize_transactions
+from tessera.plans.cards import transactions
 from tessera.sources.readers import load_table
-from tessera.sources.sinks import write_json_files
+from tessera.sources.sinks import replace_table, write_json_files
 from tessera.sources.storage import run_path
 
 GENERATED = T.StructType(
@@ -31,7 +35,7 @@ GENERATED = T.StructType(
     ]
 )
 SEED = 42
-ROWS_PER_FILE = 50
+ROWS_PER_FILE = 500_000
 
 
 def transaction_generation(spark: SparkSession, folder: str) -> DataFrame:
@@ -50,3 +54,13 @@ def transaction_generation(spark: SparkSession, folder: str) -> DataFrame:
         .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
         .json(target)
     )
+
+
+def fault_audit_recall(spark: SparkSession, folder: str) -> DataFrame:
+    """Known changes planted in the sound purchases of the landed table, written with
+    the name of their change, and how many of each the fault audit flags."""
+    bins = load_table(spark, folder, "card_bins")
+    sound = with_faults(transactions(spark, folder), bins).where((F.size("faults") == 0) & (F.col("txn_type") == "gasto"))
+    changed = inject_changes(sound.drop("faults", "event_time"), bins, seed=SEED)
+    stored = replace_table(changed, run_path(spark, "transactions_changed"))
+    return fault_recall(stored.withColumn("event_time", parse_event_time("ts")), bins, CHANGES)

@@ -18,6 +18,8 @@ CASES = [
     (cards.top_customer_each_month, cards.TOP_CUSTOMER_EACH_MONTH_SQL),
     (cards.monthly_alert_history, cards.MONTHLY_ALERT_HISTORY_SQL),
     (cards.chargeback_rate_by_merchant, cards.CHARGEBACK_RATE_BY_MERCHANT_SQL),
+    (cards.customer_monthly_bills, cards.CUSTOMER_MONTHLY_BILLS_SQL),
+    (cards.activity_retention, cards.ACTIVITY_RETENTION_SQL),
     (cards.currency_mix_by_month, cards.CURRENCY_MIX_BY_MONTH_SQL),
 ]
 

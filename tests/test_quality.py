@@ -15,6 +15,7 @@ CASES = [
     (jobs.landing_file_audit, jobs.LANDING_FILE_AUDIT_SQL),
     (jobs.constraint_audit, jobs.CONSTRAINT_AUDIT_SQL),
     (jobs.transaction_quality_split, jobs.TRANSACTION_QUALITY_SPLIT_SQL),
+    (jobs.transaction_table_refresh, jobs.TRANSACTION_TABLE_REFRESH_SQL),
 ]
 
 
@@ -69,3 +70,37 @@ def test_bin_check_is_exact_not_by_prefix(spark):
 
     out = rows_of_spark(qa.fault_audit(canonical_transactions(_landing(spark, rows)), bins))
     assert out == [("a", "bin_mismatch")]
+
+
+def test_refreshed_table_keeps_its_keys_and_takes_late_files(spark, odd_dir, tmp_path):
+    from tessera.sources.readers import load_table
+    from tessera.sources.storage import path_exists
+
+    folder, target = str(tmp_path / "tables"), str(tmp_path / "transactions")
+    landing = load_table(spark, odd_dir, "txn_landing")
+    for name in ("bank_customers", "card_bins"):
+        load_table(spark, odd_dir, name).write.parquet(f"{folder}/{name}.parquet")
+    early = landing.where("landed_at >= '2025-08-01'")  # the files of July come last
+    early.write.parquet(f"{folder}/txn_landing.parquet")
+    account = lambda: sorted(rows_of_spark(jobs.transaction_table_refresh(spark, folder, target)))
+    first = account()
+    assert account() == first
+    early_loaded = spark.read.parquet(target).where("status = 'loaded'").count()
+    landing.where("landed_at < '2025-08-01'").write.mode("append").parquet(f"{folder}/txn_landing.parquet")
+    late = account()
+    assert path_exists(spark, target) and sum(r[1] for r in late) == landing.count()
+    assert all(r[1] == r[2] + r[3] + r[4] for r in late)
+    table = spark.read.parquet(target)
+    loaded = table.where("status = 'loaded'")
+    assert loaded.count() == sum(r[4] for r in late) > early_loaded
+    assert loaded.select("transaction_id").distinct().count() == loaded.count()
+    assert table.where("status = 'quarantined' and size(reasons) = 0").count() == 0
+
+
+def test_rows_without_an_id_are_quarantined_and_never_repeats(spark):
+    # made-up rows: one transaction twice, and two that differ but have no id
+    rows = [{"transaction_id": i, "customer_id": 1, "ts": "2025-01-01 00:00:00", "amount": a, "file_name": "f"} for i, a in (("a", 1.0), ("a", 1.0), (None, 2.0), (None, 3.0))]
+    landing = spark.createDataFrame([tuple(r.get(c) for c in LANDING.fieldNames()) for r in rows], LANDING)
+    customers = spark.createDataFrame([(1,)], "customer_id long")
+    got = qa.arrivals(landing, customers, spark.createDataFrame([], CARD_BINS)).collect()
+    assert sorted((r.transaction_id or "", r.status) for r in got) == [("", "quarantined"), ("", "quarantined"), ("a", "quarantined"), ("a", "repeated")]

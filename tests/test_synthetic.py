@@ -3,8 +3,9 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from tessera.operators.synthetic import FAULT_KINDS, HOUR_WEIGHTS, synthesize_transactions
-from tessera.plans.synthetic import transaction_generation
+from tessera.operators.synthetic import BREAKABLE_FIELDS, CHANGES, CHARGEBACK, FAULT_KINDS, HOUR_WEIGHTS, inject_changes, synthesize_transactions
+from tessera.plans.cards import transactions
+from tessera.plans.synthetic import fault_audit_recall, transaction_generation
 from tessera.sources.readers import load_table
 from tests.compare import rows_of_spark
 
@@ -74,3 +75,25 @@ def test_generation_job_writes_landing_files(spark, small_dir):
     out = transaction_generation(spark, small_dir)
     assert out.count() == load_table(spark, small_dir, "txn_landing").count()
     assert out.where(F.col("ts").isNull()).count() == 0
+
+
+def test_planted_changes_depend_on_the_transaction_alone(spark, mid_dir):
+    bins = load_table(spark, mid_dir, "card_bins")
+    landed = transactions(spark, mid_dir).drop("event_time")
+    changed = inject_changes(landed, bins, 0.2, 0.35, seed=3)
+    some = inject_changes(landed.where("amount > 50").repartition(7), bins, 0.2, 0.35, seed=3)
+    every = set(rows_of_spark(changed))
+    assert every > set(rows_of_spark(some))
+    n = changed.count()
+    counts = dict(changed.groupBy("change").count().collect())
+    assert set(counts) == set(CHANGES)
+    assert abs(counts[CHARGEBACK] / n - 0.2) < 0.02 and all(abs(counts[f] / n - 0.05) < 0.01 for f in BREAKABLE_FIELDS)
+    assert set(rows_of_spark(inject_changes(landed, bins, 0.0, 0.0).drop("change"))) == set(rows_of_spark(landed))
+
+
+def test_audit_finds_every_planted_fault_but_valid_numbers(spark, mid_dir):
+    found = {r.change: (r.transactions, r.detected) for r in fault_audit_recall(spark, mid_dir).collect()}
+    assert set(found) == set(CHANGES)
+    assert found["none"][1] == found[CHARGEBACK][1] == 0 < found["none"][0]
+    assert all(found[f][0] == found[f][1] > 0 for f in BREAKABLE_FIELDS if f != "card_bin")
+    assert 0 < found["card_bin"][1] <= found["card_bin"][0]
