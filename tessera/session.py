@@ -33,6 +33,8 @@ def large_run_settings(input_bytes: int, executors_cores: int) -> dict[str, str]
         "spark.sql.shuffle.partitions": str(int(partitions)),
         "spark.sql.files.maxPartitionBytes": str(TARGET_PARTITION_BYTES),
         "spark.sql.session.timeZone": "UTC",
+        # the streams' state outgrows the executors' heap
+        "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     }
 
 

@@ -85,6 +85,24 @@ def test_keyed_stream_keeps_broken_lines(spark):
     assert_every_line_is_kept(landing.read_accepted(spark, state).collect(), spark.read.parquet(f"{state}/broken").collect())
 
 
+def test_alert_stream_counts_first_copies_through_restarts(spark):
+    # made-up files; a later copy of "a" has another amount, and one file holds it twice
+    folder, state = tempfile.mkdtemp(prefix="landing-"), tempfile.mkdtemp(prefix="state-")
+    files = [[("a", 1.0, 2), ("a", 5.0, 1), ("b", 2.0, 1)], [("a", 100.0, 0), ("c", 4.0, 3)], []]
+    spark.conf.set("spark.sql.shuffle.partitions", "2")
+    try:
+        for n, rows in enumerate(files):
+            with open(os.path.join(folder, f"{n}.json"), "w") as handle:
+                for i, amount, hour in rows:
+                    landed = f"2025-07-01T0{hour}:00:00.000000"
+                    handle.write(json.dumps({"transaction_id": i, "ts": "2025-01-01 10:00:00", "amount": amount, "landed_at": landed}) + "\n")
+            landing.start_totals(landing.landing_stream(spark, folder), state, landing.month_outputs(state)).awaitTermination()
+        (month,) = landing.read_month_alerts(spark, state, 10.0).collect()
+        assert month.total == 5.0 + 2.0 + 4.0 and month.triggered
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+
+
 def test_an_empty_folder_gives_an_empty_table(spark):
     folder = tempfile.mkdtemp(prefix="landing-")
     open(os.path.join(folder, "a.json"), "w").close()
