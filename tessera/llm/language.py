@@ -21,11 +21,10 @@ from tessera.llm.tables import with_text_columns
 
 UNKNOWN = "und"
 GRAM_BITS = 14
-MAX_LANGUAGES = 512
 _ROUNDS = 20
 _SMOOTHING = 0.02
 # letters of ASCII in lower case, all bytes of other letters, and one space for anything else
-_PLAIN = bytes(ord(chr(b).lower()) if chr(b).isalpha() and b < 128 or b >= 128 else 32 for b in range(256))
+_PLAIN = bytes(ord(chr(b).lower()) if chr(b).isalpha() else 32 for b in range(128)) + bytes(range(128, 256))
 
 
 def trigrams(text: bytes) -> np.ndarray:
@@ -76,8 +75,8 @@ def _proportions(times: np.ndarray, likely: np.ndarray) -> tuple[np.ndarray, flo
 
 def train(docs: DataFrame) -> LanguageModel:
     """Learn from every row of ``docs(text, lang)`` with both; ties and repeated
-    rows count as often as they come. At most ``MAX_LANGUAGES`` languages, the
-    most frequent first, are learned. Without any labels every text is ``und``."""
+    rows count as often as they come. Every language is learned, so the model
+    grows with their number. Without any labels every text is ``und``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[str, np.ndarray] = {}
@@ -92,7 +91,7 @@ def train(docs: DataFrame) -> LanguageModel:
     labelled = docs.where("lang is not null and text is not null").select("lang", F.col("text").cast("binary").alias("text"))
     counts = labelled.mapInArrow(run, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     by_lang = counts.groupBy("lang").agg(F.sum("n").alias("total"), F.collect_list(F.struct("gram", "n")).alias("grams"))
-    rows = by_lang.orderBy(F.desc("total"), "lang").limit(MAX_LANGUAGES).collect()
+    rows = by_lang.orderBy(F.desc("total"), "lang").collect()
     shares = np.full((1 << GRAM_BITS, len(rows)), _SMOOTHING)
     for i, row in enumerate(rows):
         grams = np.array(row.grams, np.int64)

@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.llm.tables import stored
+
 _LARGEST_MEAN = 500.0  # larger means are sums of independent parts of at most this
 
 
@@ -59,7 +61,8 @@ def mix(docs: DataFrame, weights: DataFrame | None = None, power: float = 0.7, e
     """
     rates = repetition_rates(docs, weights, power, epochs)
     rates = rates.mapInArrow(_distributions, f"_source {docs.schema['source'].dataType.simpleString()}, _parts int, _below array<double>")
-    joined = docs.drop("copy").join(rates, F.col("source").eqNullSafe(F.col("_source")))
+    # stored, so that Spark knows how small the rates are and need not shuffle the documents to them
+    joined = docs.drop("copy").join(stored(rates, "rates"), F.col("source").eqNullSafe(F.col("_source")))
 
     def drawn(total: Column, part: Column) -> Column:
         point = _uniform("doc_id", "text", F.lit(seed), part)

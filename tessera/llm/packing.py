@@ -139,7 +139,7 @@ def _packer(path: str, end_id: int, capacity: int, smallest: int):
     return pack
 
 
-def pack(docs: DataFrame, tokenizer: str | None = None, capacity: int = 2048, smallest: int = 8, end_id: int = 1) -> DataFrame:
+def pack(docs: DataFrame, tokenizer: str | None = None, capacity: int = 2048, smallest: int = 1, end_id: int = 1) -> DataFrame:
     """Pack ``docs(doc_id, text)`` into sequences of at most ``capacity`` ids.
 
     Returns one row per piece: ``doc_id``, ``start`` (the document's ids

@@ -33,8 +33,8 @@ from tessera.llm.tables import stored
 SEED = 16
 _BASE = 0x9E3779B97F4A7C15  # 5 modulo 8, so that its powers differ in their low bits
 _INVERSE = pow(_BASE, -1, 2**64)
-_SEGMENTS = pa.schema([("doc_id", pa.int64()), ("anchor", pa.int64()), ("segment", pa.int64()), ("start", pa.int32()), ("runs", pa.int32())])
-_RUNS = pa.schema([("run", pa.int64()), ("doc_id", pa.int64()), ("start", pa.int32()), ("alone", pa.bool_())])
+_SEGMENTS = pa.schema([("text_id", pa.int64()), ("anchor", pa.int64()), ("segment", pa.int64()), ("start", pa.int32()), ("runs", pa.int32())])
+_RUNS = pa.schema([("run", pa.int64()), ("text_id", pa.int64()), ("start", pa.int32()), ("alone", pa.bool_())])
 _KEPT = pa.schema([("doc_id", pa.int64()), ("n_words", pa.int64()), ("n_removed", pa.int64()), ("kept", pa.binary())])
 
 
@@ -120,13 +120,14 @@ def _without(length: int):
 
 
 def repeated_passages(docs: DataFrame, length: int = 35) -> DataFrame:
-    """Repeats in ``docs(doc_id, text)``: ``doc_id``, ``start`` (its first word) and
-    ``runs``, the number of consecutive ``length``-word runs that repeat from there."""
+    """Repeats in ``docs(doc_id, text)``: ``text_id``, ``start`` (its first word) and
+    ``runs``, the number of consecutive ``length``-word runs that repeat from there.
+    ``text_id`` is a hash of a row's id and text, so that rows of one id may differ."""
     if length < SEED:
         raise ValueError(f"length must be at least {SEED} words")
-    texts = _texts(docs).where("doc_id is not null")
-    found = stored(texts.mapInArrow(_segments(length), "doc_id long, anchor long, segment long, start int, runs int"), "segments")
-    first = F.min(F.struct("doc_id", "start", "runs")).alias("first")
+    texts = _texts(docs).where("text_id is not null").drop("doc_id")
+    found = stored(texts.mapInArrow(_segments(length), "text_id long, anchor long, segment long, start int, runs int"), "segments")
+    first = F.min(F.struct("text_id", "start", "runs")).alias("first")
     distinct = found.groupBy("anchor", "segment").agg(F.count(F.lit(1)).alias("times"), first)
     shared = distinct.groupBy("anchor").agg(F.count(F.lit(1)).alias("segments"), F.max("times").alias("most"))
     shared = shared.where("segments > 1 or most > 1")
@@ -134,15 +135,16 @@ def repeated_passages(docs: DataFrame, length: int = 35) -> DataFrame:
     whole = found.join(known.where("times > 1").select("anchor", "segment"), ["anchor", "segment"], "left_semi")
 
     partly = known.where("segments > 1").select("first.*", (F.col("times") == 1).alias("alone"))
-    partly = partly.groupBy("doc_id").agg(F.collect_list(F.struct("start", "runs", "alone")).alias("segments"))
-    runs = stored(texts.join(partly, "doc_id").mapInArrow(_runs(length), "run long, doc_id long, start int, alone boolean"), "runs")
+    partly = partly.groupBy("text_id").agg(F.collect_list(F.struct("start", "runs", "alone")).alias("segments"))
+    runs = stored(texts.join(partly, "text_id").mapInArrow(_runs(length), "run long, text_id long, start int, alone boolean"), "runs")
     again = runs.groupBy("run").agg(F.count(F.lit(1)).alias("times")).where("times > 1")
     ends = runs.where("alone").join(again, "run", "left_semi")
-    return whole.select("doc_id", "start", "runs").unionByName(ends.select("doc_id", "start", F.lit(1).alias("runs")))
+    return whole.select("text_id", "start", "runs").unionByName(ends.select("text_id", "start", F.lit(1).alias("runs")))
 
 
 def _texts(docs: DataFrame) -> DataFrame:
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
+    text_id = F.when(F.col("doc_id").isNotNull(), F.xxhash64("doc_id", "text")).alias("text_id")
+    return docs.select(text_id, F.col("text").cast("binary").alias("text"), F.col("doc_id").cast("long").alias("doc_id"))
 
 
 def without_repeats(docs: DataFrame, length: int = 35) -> DataFrame:
@@ -151,11 +153,11 @@ def without_repeats(docs: DataFrame, length: int = 35) -> DataFrame:
 
     Words are divided by ASCII white space. Repeats are judged on the input,
     so every copy goes, the first one too. Null and empty texts have no words.
-    Rows of one ``doc_id`` must be copies, which repeat each other; rows without
-    one are kept whole and not compared. Other columns are ignored.
+    Rows of one ``doc_id`` are texts like any others, which may repeat each other;
+    rows without one are kept whole and not compared. Other columns are ignored.
     """
-    repeats = repeated_passages(docs, length).groupBy("doc_id").agg(F.collect_list(F.struct("start", "runs")).alias("repeats"))
-    joined = _texts(docs).join(repeats, "doc_id", "left").select("doc_id", "text", "repeats")
+    repeats = repeated_passages(docs, length).groupBy("text_id").agg(F.collect_list(F.struct("start", "runs")).alias("repeats"))
+    joined = _texts(docs).join(repeats, "text_id", "left").select("doc_id", "text", "repeats")
     return joined.mapInArrow(_without(length), "doc_id long, n_words long, n_removed long, kept binary")
 
 

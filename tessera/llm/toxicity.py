@@ -28,6 +28,7 @@ ORDINARY_BYTES = 100_000
 TOXIC_BYTES = 800
 WINDOW_WORDS = 16
 _GRAM = 5
+_SHORT_WINDOW = 64  # fewer bytes are not compressed at all
 _LEAST_DOCUMENTS = 3
 _TIMES_AS_FREQUENT = 5.0
 _COMPRESSION = {
@@ -58,6 +59,9 @@ class ToxicityModel:
         plain, toxic = _compressor(self.ordinary).compress, _compressor(self.toxic + b" " + self.ordinary).compress
         words = text.split()
         windows = [b" ".join(words[i : i + WINDOW_WORDS]) for i in range(0, len(words), WINDOW_WORDS)]
+        # led in by text that both dictionaries hold, short windows show what they share with one
+        lead = self.ordinary[-2 * _SHORT_WINDOW :] + b" "
+        windows = [lead + w + b" " if len(w) < _SHORT_WINDOW else w for w in windows]
         saved = np.sort([0, *(len(plain(w)) - len(toxic(w)) for w in windows)])[::-1]
         return float(saved[0] + np.maximum(saved[1:4], 0).sum() / 100)
 

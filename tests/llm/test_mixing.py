@@ -1,5 +1,7 @@
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from tessera.llm.mixing import mix, mixed_documents
 
 
@@ -31,3 +33,19 @@ def test_odd_rows_and_large_rates(spark):
 def test_job_keeps_about_one_epoch(spark, mid_dir):
     total = spark.read.parquet(f"{mid_dir}/documents.parquet").selectExpr("sum(octet_length(text))").first()[0]
     assert abs(mixed_documents(spark, mid_dir).selectExpr("sum(octet_length(text))").first()[0] / total - 1) < 0.2
+
+
+def test_copies_follow_the_inverse_poisson_distribution(spark):
+    from math import exp
+
+    from tessera.llm.mixing import _uniform
+
+    docs = spark.createDataFrame([(i, "x" * 9, "s") for i in range(3_000)], "doc_id long, text string, source string")
+    copies = Counter(r.doc_id for r in mix(docs, epochs=1.7).collect())
+    for doc_id, point in docs.select("doc_id", _uniform("doc_id", "text", F.lit(17), F.lit(1))).collect():
+        times, term = 0, exp(-1.7)
+        below = term
+        while below <= point:
+            times, term = times + 1, term * 1.7 / (times + 1)
+            below += term
+        assert copies[doc_id] == times

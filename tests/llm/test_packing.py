@@ -51,6 +51,13 @@ def test_little_padding_and_ignored_columns(spark, mid_dir):
     assert sum(r.length for r in rows) > 0.98 * 2048 * sequences
 
 
+def test_short_texts_fill_sequences(spark):
+    texts = {i: ("", "a", None, "one two")[i % 4] for i in range(6_000)}
+    rows = pack(spark.createDataFrame(list(texts.items()), "doc_id long, text string").coalesce(1)).collect()
+    sequences = assert_round_trip(rows, texts)
+    assert sum(r.length for r in rows) > 0.8 * 2048 * sequences
+
+
 def test_cut_covers_every_length():
     for length in range(1, 5000):
         pieces = list(cut(length, 2048, 8))

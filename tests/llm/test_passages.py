@@ -51,6 +51,9 @@ def test_repeated_rows_and_empty_table(spark):
     text = " ".join(map(str, range(50)))
     docs = spark.createDataFrame([(1, text), (1, text), (2, "short")], "doc_id long, text string")
     assert sorted((r.doc_id, r.n_removed) for r in without_repeats(docs).collect()) == [(1, 50), (1, 50), (2, 0)]
+    # rows of one id may hold different texts, one of which repeats a part of another
+    differing = docs.unionByName(spark.createDataFrame([(1, "so " + text[:120] + " end"), (2, "x " * 20), (1, None)], docs.schema))
+    assert sorted((r.doc_id, r.n_removed) for r in without_repeats(differing).collect()) == [(1, 0), (1, 43), (1, 50), (1, 50), (2, 0), (2, 0)]
     assert without_repeats(docs.limit(0)).count() == 0
     with pytest.raises(ValueError):
         repeated_passages(docs, 5)
