@@ -41,3 +41,13 @@ def with_position(df: DataFrame, order: list[Column], name: str = "position") ->
 def dense_index(df: DataFrame, order: list[Column], name: str = "index") -> DataFrame:
     """0-based positions in ``order``."""
     return with_position(df, order, name).withColumn(name, F.col(name) - 1)
+
+
+def with_position_within(df: DataFrame, group: str, order: list[Column], name: str = "position") -> DataFrame:
+    """``df`` with a 1-based ``name`` column numbering the rows of each ``group`` in
+    ``order``. A group may be of any size: rows are numbered as a whole first, and
+    every group's numbers then start from its first row."""
+    numbered = with_position(df, [F.asc_nulls_first(group), *order], "_place")
+    firsts = numbered.groupBy(F.col(group).alias("_group")).agg(F.min("_place").alias("_first"))
+    placed = numbered.join(firsts, F.col(group).eqNullSafe(F.col("_group")))
+    return placed.withColumn(name, F.col("_place") - F.col("_first") + 1).drop("_place", "_group", "_first")

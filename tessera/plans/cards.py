@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tessera.operators import campaigns
 from tessera.operators import spending as sp
 from tessera.operators import transactions as tx
 from tessera.sources.readers import load_table
@@ -83,6 +84,10 @@ def activity_retention(spark: SparkSession, folder: str) -> DataFrame:
     return sp.activity_retention(transactions(spark, folder))
 
 
+def merchant_affinity(spark: SparkSession, folder: str) -> DataFrame:
+    return campaigns.merchant_affinity(transactions(spark, folder))
+
+
 # The first-landed copy of every transaction, with its parsed event time.
 CANONICAL_TRANSACTIONS_SQL = r"""
 WITH txn AS (
@@ -211,3 +216,14 @@ FROM later l LEFT JOIN (SELECT * FROM active JOIN cohort USING (customer_id)) a
   ON a.cohort_month = l.cohort_month AND a.month = l.cohort_month + to_months(CAST(months_after AS INTEGER))
 GROUP BY l.cohort_month, months_after, cohort_size
 """
+
+MERCHANT_AFFINITY_SQL = CANONICAL_TRANSACTIONS_SQL + """
+, used AS (SELECT DISTINCT customer_id, merchant_name AS m FROM txn
+           WHERE txn_type = 'gasto' AND customer_id IS NOT NULL AND merchant_name IS NOT NULL)
+, size AS (SELECT m, count(*) AS n FROM used GROUP BY 1)
+, pair AS (SELECT a.m AS merchant_a, b.m AS merchant_b, count(*) AS shared_customers
+           FROM used a JOIN used b ON a.customer_id = b.customer_id AND a.m < b.m GROUP BY ALL)
+SELECT merchant_a, merchant_b, sa.n AS customers_a, sb.n AS customers_b, shared_customers,
+       shared_customers * (SELECT count(DISTINCT customer_id) FROM used) / (sa.n * sb.n) AS lift
+FROM pair JOIN size sa ON sa.m = merchant_a JOIN size sb ON sb.m = merchant_b
+"""

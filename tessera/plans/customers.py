@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tessera.operators import campaigns
 from tessera.operators import customers as cu
 from tessera.plans.cards import CANONICAL_TRANSACTIONS_SQL, transactions
 from tessera.sources.readers import load_table
@@ -72,6 +73,10 @@ def amount_by_category_branch(spark: SparkSession, folder: str) -> DataFrame:
     return cu.amount_by_category_branch(transactions(spark, folder), _customers(spark, folder))
 
 
+def retention_call_list(spark: SparkSession, folder: str) -> DataFrame:
+    return campaigns.retention_call_list(_customers(spark, folder), transactions(spark, folder))
+
+
 _TIER_SQL = """CASE WHEN monthly_income > 10000 THEN 'ESTILO' WHEN monthly_income > 5000 THEN 'PRIVATE'
      WHEN monthly_income <= 5000 THEN 'REGULAR' END"""
 _STATE_SQL = "CASE state WHEN 'Bahia' THEN 'BA' WHEN 'São Paulo' THEN 'SP' WHEN 'Rio de Janeiro' THEN 'RJ' ELSE state END"
@@ -157,3 +162,19 @@ SELECT t.merchant_category, b.branch, sum(t.amount) AS total_amount, count(*) AS
 FROM txn t JOIN (SELECT DISTINCT customer_id, branch FROM bank_customers) b ON t.customer_id = b.customer_id
 GROUP BY 1, 2
 """
+
+RETENTION_CALL_LIST_SQL = CANONICAL_TRANSACTIONS_SQL + """
+, person AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY service_contacts DESC,
+      name NULLS LAST, email NULLS LAST, state NULLS LAST, city NULLS LAST, branch NULLS LAST, monthly_income NULLS LAST,
+      tenure_years NULLS LAST, churn_prone NULLS LAST, preferred_channel NULLS LAST, satisfaction_index NULLS LAST) AS rn
+    FROM bank_customers)
+  WHERE rn = 1 AND churn_prone)
+, used AS (
+  SELECT customer_id, count(*) FILTER (event_time >= TIMESTAMP '2025-10-02 12:00:00') AS recent_txns,
+         count(*) FILTER (event_time < TIMESTAMP '2025-10-02 12:00:00') AS previous_txns
+  FROM txn WHERE event_time >= TIMESTAMP '2025-07-04 12:00:00' AND event_time < TIMESTAMP '2025-12-31 12:00:00' GROUP BY 1)
+SELECT branch, CAST(row_number() OVER (PARTITION BY branch ORDER BY monthly_income DESC NULLS LAST, customer_id) AS INTEGER) AS position,
+       customer_id, name, preferred_channel, email, monthly_income, recent_txns, previous_txns
+FROM person JOIN used USING (customer_id) WHERE recent_txns < previous_txns
+"""

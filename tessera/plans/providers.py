@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.coding import JSON_STRING_ARRAY_PATTERN
+from tessera.operators import answers, catchment
 from tessera.operators import members as mb
 from tessera.operators import providers as pv
 from tessera.operators import requests as rq
@@ -167,6 +168,14 @@ def provider_referrals(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def assistant_answers(spark: SparkSession, folder: str) -> DataFrame:
+    return answers.assistant_answers(_requests(spark, folder), _patients(spark, folder), _places(spark, folder), doctors(spark, folder))
+
+
+def doctor_catchment(spark: SparkSession, folder: str) -> DataFrame:
+    return catchment.doctor_catchment(_patients(spark, folder), _places(spark, folder), doctors(spark, folder))
+
+
 def provider_supply_by_district(spark: SparkSession, folder: str) -> DataFrame:
     return pv.supply_by_district(doctors(spark, folder))
 
@@ -410,3 +419,34 @@ FROM member m LEFT JOIN places p ON p.addr_key = {addr_key_sql('m.address')}
 LEFT JOIN place_districts d ON d.place_id = p.place_id
 GROUP BY ALL
 """
+
+# Without the wording of the replies.
+ASSISTANT_ANSWERS_SQL = PROVIDER_REFERRALS_SQL.replace("SELECT request_id, rank,", ", referral AS (SELECT request_id, rank,", 1) + f""")
+, known AS (
+  SELECT r.request_id, m.name FROM search_requests r JOIN (
+    SELECT id, name, row_number() OVER (PARTITION BY id ORDER BY address NULLS LAST, plan NULLS LAST, name NULLS LAST) AS rn
+    FROM (SELECT {norm_tax_id_sql('tax_id')} AS id, address, plan, name FROM patients)) m
+  ON m.id = {norm_tax_id_sql('r.tax_id')} AND m.rn = 1)
+, offered AS (
+  SELECT request_id, list(struct_pack(rank, doctor_id, name, specialty, address, district, distance_km) ORDER BY rank) AS doctors
+  FROM referral GROUP BY 1)
+SELECT t.request_id, t.status, CASE WHEN t.status NOT IN ('invalid_id', 'unknown_member') THEN k.name END AS member_name,
+       CASE WHEN t.status = 'ready' THEN coalesce(o.doctors, []) END AS doctors
+FROM triage t LEFT JOIN known k USING (request_id) LEFT JOIN offered o USING (request_id)
+"""
+
+DOCTOR_CATCHMENT_SQL = DOCTORS_SQL + PLACES_SQL + f"""
+, member AS (
+  SELECT m.id, m.plan, p.latitude, p.longitude FROM (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY address NULLS LAST, plan NULLS LAST, name NULLS LAST) AS rn
+    FROM (SELECT {norm_tax_id_sql('tax_id')} AS id, address, plan, name FROM patients)) m
+  JOIN places p ON p.addr_key = {addr_key_sql('m.address')}
+  WHERE rn = 1 AND id IS NOT NULL AND p.latitude <> 0 AND p.longitude <> 0)
+, serves AS (
+  SELECT d.doctor_id, m.id, upper(d.specialty) AS specialty FROM doc d JOIN member m ON list_contains(d.accepted_plans, m.plan)
+   AND {haversine_sql('m.latitude', 'm.longitude', 'd.latitude', 'd.longitude')} <= {TEST_KM})
+, choice AS (SELECT *, count(*) OVER (PARTITION BY id, specialty) AS doctors FROM serves)
+SELECT d.doctor_id, d.specialty, count(c.id) AS members_in_reach,
+       count(*) FILTER (c.doctors = 1 AND c.specialty IS NOT NULL) AS dependent_members
+FROM doc d LEFT JOIN choice c USING (doctor_id) GROUP BY ALL
+"""

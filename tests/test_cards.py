@@ -20,6 +20,7 @@ CASES = [
     (cards.chargeback_rate_by_merchant, cards.CHARGEBACK_RATE_BY_MERCHANT_SQL),
     (cards.customer_monthly_bills, cards.CUSTOMER_MONTHLY_BILLS_SQL),
     (cards.activity_retention, cards.ACTIVITY_RETENTION_SQL),
+    (cards.merchant_affinity, cards.MERCHANT_AFFINITY_SQL),
     (cards.currency_mix_by_month, cards.CURRENCY_MIX_BY_MONTH_SQL),
 ]
 

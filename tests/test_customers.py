@@ -21,6 +21,7 @@ CASES = [
     (jobs.distinct_customer_keys, jobs.DISTINCT_CUSTOMER_KEYS_SQL),
     (jobs.customer_activity_summary, jobs.CUSTOMER_ACTIVITY_SUMMARY_SQL),
     (jobs.dashboard_by_state, jobs.DASHBOARD_BY_STATE_SQL),
+    (jobs.retention_call_list, jobs.RETENTION_CALL_LIST_SQL),
     (jobs.amount_by_category_branch, jobs.AMOUNT_BY_CATEGORY_BRANCH_SQL),
 ]
 

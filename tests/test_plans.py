@@ -16,11 +16,11 @@ JOBS = [
     getattr(module, name)
     for module, names in (
         (cards, ["month_total", "sliding_count", "active_customers_sliding", "top_customers", "top_customer_merchants",
-                 "top_customer_each_month", "monthly_totals"]),
+                 "top_customer_each_month", "monthly_totals", "merchant_affinity"]),
         (customers, ["cohort_by_income", "customer_activity_summary", "dashboard_by_state", "amount_by_category_branch",
-                     "tier_by_state"]),
+                     "tier_by_state", "retention_call_list"]),
         (providers, ["nearest_providers", "nearest_providers_batch", "coverage_gaps", "provider_referrals",
-                     "triage_requests", "extract_specialty_fuzzy", "geocode_addresses"]),
+                     "triage_requests", "extract_specialty_fuzzy", "geocode_addresses", "assistant_answers", "doctor_catchment"]),
         (quality, ["fault_audit", "describe_dataset", "landing_file_audit"]),
     )
     for name in names

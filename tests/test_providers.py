@@ -26,6 +26,7 @@ CASES = [
     (jobs.sql_geocode_address, jobs.SQL_GEOCODE_ADDRESS_SQL),
     (jobs.sql_doctor_search_join, jobs.SQL_DOCTOR_SEARCH_JOIN_SQL),
     (jobs.unmet_search_demand, jobs.UNMET_SEARCH_DEMAND_SQL),
+    (jobs.doctor_catchment, jobs.DOCTOR_CATCHMENT_SQL),
     (jobs.provider_supply_by_district, jobs.PROVIDER_SUPPLY_BY_DISTRICT_SQL),
 ]
 
