@@ -8,13 +8,16 @@ closer than those still to come.
 
 A kd-tree over the projections, fitted on a bounded sample, divides all vectors
 among leaves. A query first searches its own leaf; the distance reached there
-says by the same law which other leaves it has to visit. The largest inner
-product becomes the smallest distance by one more component, which brings all
-vectors to one length.
+says by the same law which other leaves it has to visit. A task holds one leaf, or a
+part of a large one, and the queries that visit it stream past in small batches. The
+largest inner product becomes the smallest distance by one more component, which
+brings all vectors to one length.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import reduce
 from statistics import NormalDist
 
 import numpy as np
@@ -23,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.tables import stored
-from tessera.llm.vectors import matrix, sampled, usable
+from tessera.llm.vectors import matrix, most_held, of_each_length, sampled, usable
 
 AXES = 8
 CERTAINTY = 0.98
@@ -32,6 +35,8 @@ LEAF_ROWS = 8_000
 MOST_LEAVES = 4_096
 _SEED = 7
 _STEP = 1_024
+_AT_ONCE = 1_000
+_FOUND = "query_id long, vec_id long, score double"
 
 
 def chi_square_quantile(p: float, axes: int) -> float:
@@ -90,13 +95,33 @@ def _routed(tree: ProjectionTree, rows: DataFrame, reach: float | None, query: b
     return rows.select(columns).mapInArrow(run, "vec_id long, embedding array<double>, farthest double, leaf int, query boolean")
 
 
-def _search(tree: ProjectionTree, k: int, reach: float):
-    def run(leaf: pa.Table) -> pa.Table:
-        asks = leaf["query"].to_numpy()
-        x, ids, limits = matrix(leaf["embedding"]), leaf["vec_id"].to_numpy(), leaf["farthest"].to_numpy()
-        rows, row_ids, points = x[~asks], ids[~asks], tree.project(x[~asks])
-        lengths, found = (points * points).sum(axis=1), []
-        for q, own, q_id, limit in zip(x[asks], tree.project(x[asks], True), ids[asks], limits[asks]):
+def _searched(tree: ProjectionTree, k: int, reach: float):
+    """The ``k`` best of each block for every query that visits it, from rows sorted by block, queries last."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, held, rows = None, [], None
+        for batch in (b.slice(at, _AT_ONCE) for b in batches for at in range(0, b.num_rows, _AT_ONCE)):
+            x, ids = matrix(batch["embedding"]), batch["vec_id"].to_numpy()
+            limits, block, asks = (batch[c].to_numpy(zero_copy_only=False) for c in ("farthest", "block", "query"))
+            cuts = np.flatnonzero((np.diff(block) != 0) | (np.diff(asks.astype(int)) != 0)) + 1
+            for start, end in zip([0, *cuts], [*cuts, len(ids)]):
+                if block[start] != current:
+                    current, held, rows = block[start], [], None
+                if not asks[start]:
+                    held.append((x[start:end], ids[start:end]))
+                    continue
+                if rows is None and held:
+                    rows, row_ids = (np.concatenate(parts) for parts in zip(*held))
+                    held, points = [], tree.project(rows)
+                    lengths = (points * points).sum(axis=1)
+                if rows is not None:
+                    asked = slice(start, end)
+                    found = _best(x[asked], tree.project(x[asked], True), ids[asked], limits[asked], rows, row_ids, points, lengths)
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in found], ["query_id", "vec_id", "score"])
+
+    def _best(queries, projected, query_ids, limits, rows, row_ids, points, lengths):
+        found = []
+        for q, own, q_id, limit in zip(queries, projected, query_ids, limits):
             apart = lengths - 2 * (points @ own) + own @ own
             order = np.flatnonzero(apart <= limit * reach)  # none beyond is ever visited
             order = order[np.argsort(apart[order])]
@@ -115,8 +140,7 @@ def _search(tree: ProjectionTree, k: int, reach: float):
                 if len(best) == k:
                     limit = min(limit, q @ q + tree.longest**2 - 2 * best[-1])
             found.append((np.full(len(best), q_id), best_ids, best))
-        columns = map(np.concatenate, zip(*found)) if found else (np.empty(0, t) for t in (np.int64, np.int64, np.float64))
-        return pa.table(dict(zip(("query_id", "vec_id", "score"), columns)))
+        return map(np.concatenate, zip(*found))
 
     return run
 
@@ -126,18 +150,25 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
     ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``; ties go to the smaller id.
 
     Queries are the rows of ``vectors(vec_id, embedding)`` where ``is_query`` holds.
-    Vectors that :func:`usable` leaves out take no part. Equal vectors score alike,
-    so only the ``k + 1`` smallest ids of them can be found, and equal queries are
-    searched once. With fewer vectors all are returned. Other columns are ignored.
+    Vectors that :func:`usable` leaves out take no part, and a query meets those of its
+    own length. Equal vectors score alike, so only the ``k + 1`` smallest ids of them
+    can be found, and equal queries are searched once. With fewer vectors all are
+    returned. Other columns are ignored.
     """
-    spark = vectors.sparkSession
     good = stored(usable(vectors), "vectors")
+    found = [_nearest(alike, is_query, k) for alike in of_each_length(good)]
+    empty = vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+    return reduce(DataFrame.unionByName, found) if found else empty
+
+
+def _nearest(good: DataFrame, is_query: Column, k: int) -> DataFrame:
+    spark = good.sparkSession
     squared = F.aggregate("embedding", F.lit(0.0), lambda total, x: total + x * x)
-    total, longest = good.agg(F.count(F.lit(1)), F.max(F.sqrt(squared))).first()
-    if not total:
-        return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    leaves = min(MOST_LEAVES, 1 << max(0, (total // LEAF_ROWS).bit_length()))
-    tree = ProjectionTree(sampled(good, SAMPLE_ROWS, total), longest, leaves)
+    total, longest, length = good.agg(F.count(F.lit(1)), F.max(F.sqrt(squared)), F.max(F.size("embedding"))).first()
+    leaf_rows = min(max(LEAF_ROWS, total // spark.sparkContext.defaultParallelism), most_held(length))
+    leaves = min(MOST_LEAVES, 1 << max(0, (total // leaf_rows).bit_length()))
+    sample = sampled(good, SAMPLE_ROWS, total)
+    tree = ProjectionTree(sample if len(sample) else matrix(good.limit(1).toArrow()["embedding"]), longest, leaves)
     reach = chi_square_quantile(CERTAINTY, AXES)
 
     copies = F.row_number().over(Window.partitionBy("embedding").orderBy("vec_id"))
@@ -147,14 +178,22 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
     asked = good.where(is_query)
     queries = asked.groupBy("embedding").agg(F.min("vec_id").alias("vec_id"))
 
+    # a row per leaf; large ones are held in parts, each of which every visitor meets
+    held = rows.groupBy("leaf").count().collect()
+    parts = spark.createDataFrame([(leaf, -(-n // most_held(length))) for leaf, n in held], "leaf int, parts int")
+    part = F.pmod(F.xxhash64("vec_id"), "parts").cast("int")
+    rows = rows.join(F.broadcast(parts), "leaf").withColumn("part", part)
+
     def search(visits: DataFrame) -> DataFrame:
-        found = rows.unionByName(visits).groupBy("leaf").applyInArrow(_search(tree, k + 1, reach), "query_id long, vec_id long, score double")
-        return stored(found, "found")
+        visits = visits.join(F.broadcast(parts), "leaf").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+        met = rows.unionByName(visits).withColumn("block", F.col("leaf").cast("long") * (1 << 32) + F.col("part"))
+        met = met.select("vec_id", "embedding", "farthest", "block", "query").repartition("block").sortWithinPartitions("block", "query")
+        return stored(met.mapInArrow(_searched(tree, k + 1, reach), _FOUND), "found")
 
     own = search(_routed(tree, queries.select("*", unlimited), None, True))
-    length = F.aggregate("embedding", F.lit(0.0), lambda total, x: total + x * x)
-    reached = own.groupBy("query_id").agg(F.min("score").alias("worst"), F.count(F.lit(1)).alias("n"))
-    farthest = F.when(F.col("n") > k, length + longest**2 - 2 * F.col("worst")).otherwise(float("inf"))
+    worst = F.get(F.sort_array(F.collect_list("score"), asc=False), F.lit(k))
+    reached = own.groupBy("query_id").agg(worst.alias("worst"))
+    farthest = F.coalesce(squared + longest**2 - 2 * F.col("worst"), F.lit(float("inf")))
     joined = queries.join(reached, queries.vec_id == reached.query_id, "left").select("vec_id", "embedding", farthest.alias("farthest"))
     others = search(_routed(tree, joined, reach, True))
 

@@ -8,14 +8,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+HELD_BYTES = 64 << 20  # of vectors that a task holds while others stream past them
+
+
 def usable(vectors: DataFrame) -> DataFrame:
     """``vec_id`` and ``embedding`` (doubles) of vectors that can be compared: not null
-    or zero, without null or non-finite components, and of the commonest length."""
+    or zero, without null or non-finite components."""
     cast = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("embedding"))
     finite = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
-    good = cast.where("vec_id is not null").where(finite & F.exists("embedding", lambda x: x != 0))
-    common = good.groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), F.desc("n")).first()
-    return good.where(F.size("embedding") == (common.n if common else 0))
+    return cast.where("vec_id is not null").where(finite & F.exists("embedding", lambda x: x != 0))
+
+
+def of_each_length(vectors: DataFrame) -> list[DataFrame]:
+    """``vectors`` apart by their number of components, since only equally long ones
+    compare. There are as many lengths as models that made the vectors."""
+    length = F.size("embedding")
+    return [vectors.where(length == n) for (n,) in vectors.select(length).distinct().collect()]
+
+
+def most_held(length: int) -> int:
+    """How many vectors of that length a task may hold."""
+    return max(1, HELD_BYTES // (8 * length))
 
 
 def matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
