@@ -1,7 +1,8 @@
 """Landing folders as they arrive, long and odd texts, and the keyed merge
-without success markers. All rows here are made up."""
+without success markers. Rows written out here are made up."""
 
 import datetime as dt
+import glob
 import json
 import os
 import tempfile
@@ -14,7 +15,7 @@ from tessera.operators.members import member_lookup, register_sql_member_lookup
 from tessera.operators.upsert import read_upserted, upsert_batch
 from tessera.plans.ingest import customer_current, ingest_transactions, load_landing_folder
 from tessera.sources.landing import broken_lines, loaded_rows
-from tessera.sources.readers import read_csv
+from tessera.sources.readers import load_table, read_csv
 from tessera.sources.schemas import LANDING, PATIENTS, TRANSACTION_TABLE
 from tessera.streaming import landing
 
@@ -155,3 +156,23 @@ def test_current_customers_match_sql(spark, small_dir, odd_dir):
 
     for folder in (small_dir, odd_dir):
         assert_matches_sql(customer_current(spark, folder), duck(folder), CUSTOMER_CURRENT_SQL)
+
+
+def test_a_batch_adds_one_file_per_bucket_to_the_accepted_log(spark, small_dir):
+    landed = load_table(spark, small_dir, "txn_landing").repartition(8)
+    state = tempfile.mkdtemp(prefix="accepted-")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        landing.accept_batch(landed, state, 0, buckets=4)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(glob.glob(f"{state}/accepted/batch_id=0/bucket=*/*.parquet")) == 4
+
+
+def test_totals_keep_their_state_in_the_parts_asked_for(spark, small_dir):
+    folder, state = tempfile.mkdtemp(prefix="landing-"), tempfile.mkdtemp(prefix="totals-")
+    load_table(spark, small_dir, "txn_landing").limit(50).write.mode("overwrite").json(folder)
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    landing.start_totals(landing.landing_stream(spark, folder), state, landing.day_outputs(state), state_parts=3).awaitTermination()
+    assert len(glob.glob(f"{state}/checkpoint/state/0/[0-9]*")) == 3
+    assert spark.conf.get("spark.sql.shuffle.partitions") == usual
