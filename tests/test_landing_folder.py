@@ -14,7 +14,7 @@ from tessera.functions.timefmt import parse_event_time
 from tessera.operators.members import member_lookup, register_sql_member_lookup
 from tessera.operators.upsert import read_upserted, upsert_batch
 from tessera.plans.ingest import customer_current, ingest_transactions, load_landing_folder
-from tessera.sources.landing import broken_lines, loaded_rows
+from tessera.sources.landing import broken_lines, loaded_rows, read_landing
 from tessera.sources.readers import load_table, read_csv
 from tessera.sources.schemas import LANDING, PATIENTS, TRANSACTION_TABLE
 from tessera.streaming import landing
@@ -55,6 +55,12 @@ def assert_every_line_is_kept(rows, broken):
     assert all(r.landed_at is not None for r in broken)
 
 
+def test_a_line_is_parsed_once_however_its_rows_are_filtered(spark):
+    rows = loaded_rows(read_landing(spark, landed_folder())).where("transaction_id is not null and amount > 1")
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json(") == 1 and rows.count() == 1
+
+
 def test_batch_keeps_every_line(spark):
     target = tempfile.mkdtemp(prefix="table-") + "/transactions"
     rows = ingest_transactions(spark, landed_folder(), target)
