@@ -11,18 +11,22 @@ threshold calibrated for precision selects the proposals that are added.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.tables import with_text_columns
+from tessera.llm.tables import stored, with_text_columns
 
 KINDS = ("email", "ip", "card", "phone")
-SAMPLE_ROWS = 6_000
 PRECISION = 0.98
+LEAST_SPANS = 20  # in each half of the texts, else nothing is learnt
+FEATURES = 22
+_VALUES = 256  # a feature is a small whole number from -1 on, kept as a byte
+_UNIT = 1 << 24  # gradients are added up as whole numbers, in any order with one result
 _AROUND = 40  # characters of context kept around an example
 _LOCAL_PART = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -128,35 +132,55 @@ class BoostedTrees:
         return total
 
 
-def _split(x: np.ndarray, gradient: np.ndarray, weight: np.ndarray, cuts: list[np.ndarray]) -> tuple[int, float]:
-    """Feature and cut with the greatest gain."""
-    best, total, all_weight = (0.0, 0, np.inf), gradient.sum(), weight.sum()
-    for f, values in enumerate(cuts):
-        for cut in values:
-            left = x[:, f] <= cut
-            g, w = gradient[left].sum(), weight[left].sum()
-            gain = g * g / (w + 1) + (total - g) ** 2 / (all_weight - w + 1) - total**2 / (all_weight + 1)
-            best = max(best, (gain, f, float(cut)))
-    return best[1], best[2]
+Spans = tuple[list[bytes], list[bytes], list[int]]  # features of the proposals of each span, whether each is right, and how often
 
 
-def boost(x: np.ndarray, y: np.ndarray, rounds: int = 30, rate: float = 0.4) -> BoostedTrees:
-    if not 0 < y.mean() < 1:
+def _proposals(spans: Spans) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    codes, right, n = spans
+    times = np.repeat(np.asarray(n, np.int64), [len(r) for r in right])
+    return np.frombuffer(b"".join(codes), np.uint8).reshape(-1, FEATURES), np.frombuffer(b"".join(right), np.uint8), times
+
+
+def _sums(spans: Spans, trees: BoostedTrees | None, top: tuple[int, float] | None) -> np.ndarray:
+    """Gradient and weight (without ``trees`` yet: right ones and all) by side of the
+    split ``top``, feature and value."""
+    codes, right, n = _proposals(spans)
+    x = codes - 1.0
+    if trees is None:
+        parts = [n * right, n]
+    else:
+        share = 1 / (1 + np.exp(-trees.raw(x)))
+        parts = [n * np.rint(_UNIT * part) for part in (right - share, share * (1 - share))]
+    side = np.zeros(len(x), int) if top is None else (x[:, top[0]] > top[1]).astype(int)
+    cells = ((side[:, None] * FEATURES + np.arange(FEATURES)) * _VALUES + codes).ravel()
+    return np.stack([np.bincount(cells, np.repeat(part, FEATURES), 2 * FEATURES * _VALUES) for part in parts]).astype(np.int64)
+
+
+def _split(sums: np.ndarray, cuts: np.ndarray) -> tuple[tuple[int, float], list[float]]:
+    """Feature and cut with the greatest gain, and the steps of both sides."""
+    (g, w), (all_g, all_w) = sums.cumsum(axis=2), sums[:, 0].sum(axis=1)
+    gain = np.where(cuts, g**2 / (w + 1) + (all_g - g) ** 2 / (all_w - w + 1), -1.0)
+    f, code = np.unravel_index(int(gain.argmax()), gain.shape)
+    left, rest = g[f, code] / (w[f, code] + 1), (all_g - g[f, code]) / (all_w - w[f, code] + 1)
+    return (int(f), float(code - 1)), [float(left), float(rest)]
+
+
+def boost(sums: Callable[[BoostedTrees | None, tuple | None], np.ndarray], rounds: int = 30, rate: float = 0.4) -> BoostedTrees:
+    """Trees from the ``sums`` over all examples, which is all that they need to know."""
+    right, n = sums(None, None).reshape(2, 2, FEATURES, _VALUES)[:, 0]
+    positive, count = int(right[0].sum()), int(n[0].sum())
+    if not 0 < positive < count:
         return BoostedTrees()
-    base = float(np.log(y.mean() / (1 - y.mean())))
-    cuts = [np.unique(np.quantile(c, np.linspace(0, 0.95, 12), method="lower")) for c in x.T]
-    raw, trees = np.full(len(y), base), []
+    cuts = np.zeros((FEATURES, _VALUES), bool)
+    for f, upto in enumerate(n.cumsum(axis=1)):  # quantiles
+        cuts[f, np.searchsorted(upto, np.floor(np.linspace(0, 0.95, 12) * (count - 1)), side="right")] = True
+    model = BoostedTrees((), float(np.log(positive / (count - positive))))
     for _ in range(rounds):
-        share = 1 / (1 + np.exp(-raw))
-        gradient, weight = y - share, share * (1 - share)
-        top = _split(x, gradient, weight, cuts)
-        right = x[:, top[0]] > top[1]
-        below = tuple(_split(x[side], gradient[side], weight[side], cuts) for side in (~right, right))
-        leaf = np.where(right, 2 + (x[:, below[1][0]] > below[1][1]), x[:, below[0][0]] > below[0][1]).astype(int)
-        values = rate * np.bincount(leaf, gradient, 4) / (np.bincount(leaf, weight, 4) + 1)
-        raw += values[leaf]
-        trees.append((top, below, tuple(values.tolist())))
-    return BoostedTrees(tuple(trees), base)
+        top, _steps = _split(sums(model, None).reshape(2, 2, FEATURES, _VALUES)[:, 0] / _UNIT, cuts)
+        sides = sums(model, top).reshape(2, 2, FEATURES, _VALUES) / _UNIT
+        below, steps = zip(*(_split(sides[:, side], cuts) for side in (0, 1)))
+        model = BoostedTrees((*model.trees, (top, below, tuple(rate * step for side in steps for step in side))), model.base)
+    return model
 
 
 @dataclass(frozen=True)
@@ -199,8 +223,13 @@ def loosened(kind: str, found: str, way: int) -> str:
     return number if way % 3 == 0 else re.sub("[^0-9]+", ".-"[way % 3 - 1], number)
 
 
-def _examples(text: str) -> Iterator[list[tuple[list[float], bool]]]:
+def _examples(text: str) -> Iterator[tuple[bytes, bytes]]:
     """For each span, the features of its proposals and whether each is right about it."""
+    for span in _judged(text):
+        yield b"".join(bytes(min(_VALUES - 1, int(x) + 1) for x in found) for found, _ in span), bytes(right for _, right in span)
+
+
+def _judged(text: str) -> Iterator[list[tuple[list[float], bool]]]:
 
     def judged(text: str, right) -> Iterator[list[tuple[list[float], bool]]]:
         spans: dict[tuple[int, int], list] = {}
@@ -222,33 +251,83 @@ def _examples(text: str) -> Iterator[list[tuple[list[float], bool]]]:
             yield some
 
 
+def _likeliest(spans: Spans, trees: BoostedTrees) -> Iterator[tuple[int, int, int]]:
+    """For each span its likeliest proposal: how likely (in thousandths), whether it is right, and how often."""
+    codes, right, _ = _proposals(spans)
+    raw, start = np.floor(1000 * np.clip(trees.raw(codes - 1.0), -50, 50)).astype(int), 0
+    for of_span, n in zip(spans[1], spans[2]):
+        best = start + int(raw[start : start + len(of_span)].argmax())
+        yield int(raw[best]), n * int(right[best]), n
+        start += len(of_span)
+
+
+def _threshold(levels: list[tuple[int, int, int]]) -> float:
+    """The lowest level at which the proposals from there on are right often enough.
+    What is less likely than not is never added."""
+    level, right, n = np.array(sorted(levels, reverse=True)).T
+    last_of_equals = np.append(np.diff(level) != 0, True)
+    enough = np.flatnonzero((right.cumsum() >= PRECISION * n.cumsum()) & last_of_equals)
+    return max(0.0, level[enough[-1]] / 1000) if len(enough) else np.inf
+
+
 def fit(texts: list[str]) -> PersonalDataModel:
-    """Trees from one half of the texts, and from the other the lowest threshold at
-    which the likeliest proposals of the spans above it are right often enough. What
-    is less likely than not is never added."""
-    spans: list[list] = [[], []]
-    for i, text in enumerate(texts):
-        spans[i % 2] += _examples(text)
-    if min(map(len, spans)) < 20:
+    """Trees from one half of the texts, and the threshold from the other."""
+    halves = [[span for text in texts[half::2] for span in _examples(text)] for half in (0, 1)]
+    if min(map(len, halves)) < LEAST_SPANS:
         return PersonalDataModel()
-    x, y = (np.array(c, float) for c in zip(*(example for span in spans[0] for example in span)))
-    trees = boost(x, y)
-    judged = [(trees.raw(np.array([f for f, _ in span])), [right for _, right in span]) for span in spans[1]]
-    raw, truth = (np.array(c, float) for c in zip(*((r.max(), right[int(r.argmax())]) for r, right in judged)))
-    order = np.argsort(-raw, kind="stable")
-    right = np.cumsum(truth[order]) / np.arange(1, len(order) + 1)
-    last_of_equals = np.append(np.diff(raw[order]) != 0, True)
-    enough = np.flatnonzero((right >= PRECISION) & last_of_equals)
-    return PersonalDataModel(trees, max(0.0, float(raw[order[enough[-1]]])) if len(enough) else np.inf)
+    learnt, judged = (([codes for codes, _ in half], [right for _, right in half], [1] * len(half)) for half in halves)
+    trees = boost(lambda *how: _sums(learnt, *how))
+    return PersonalDataModel(trees, _threshold(list(_likeliest(judged, trees))))
+
+
+def _all_examples(docs: DataFrame) -> DataFrame:
+    """The spans of all texts, by half of the texts; of equal texts, one counts."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = [
+                (key, place, *span) for key, text in zip(*(c.to_pylist() for c in batch.columns))
+                for place, span in enumerate(_examples(text.decode("utf-8", "replace")))
+            ]
+            if rows:
+                types = (pa.int64(), pa.int32(), pa.binary(), pa.binary())
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], ["key", "place", "codes", "right"])
+
+    texts = docs.where(F.col("text").rlike("[0-9@]")).select(F.xxhash64("text"), F.col("text").cast("binary"))
+    spans = texts.mapInArrow(run, "key long, place int, codes binary, right binary").distinct()
+    return spans.groupBy(F.pmod("key", F.lit(2)).alias("half"), "codes", "right").agg(F.count(F.lit(1)).alias("n"))
 
 
 def train(docs: DataFrame) -> PersonalDataModel:
-    """Fit on about ``SAMPLE_ROWS`` of the texts with digits or an @, taken by hash;
-    only these reach the driver."""
-    some = docs.select("text").where(F.col("text").rlike("[0-9@]"))
-    share = min(1.0, SAMPLE_ROWS / max(1, docs.count()))
-    picked = some.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < int(share * (1 << 20))).distinct()
-    return fit(sorted(r.text for r in picked.collect()))
+    """Like :func:`fit`, on all texts: Spark adds up what each tree and the threshold
+    need, and only these sums, whose number is fixed, reach the driver."""
+    spans = stored(_all_examples(docs), "personal-examples")
+    sizes = {r.half: r.n for r in spans.groupBy("half").agg(F.sum("n").alias("n")).collect()}
+    if min(sizes.get(half, 0) for half in (0, 1)) < LEAST_SPANS:
+        return PersonalDataModel()
+    learnt, judged = (spans.where(F.col("half") == half).select("codes", "right", "n") for half in (0, 1))
+
+    def sums(*how) -> np.ndarray:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                added = _sums(tuple(c.to_pylist() for c in batch.columns), *how)
+                cells = np.flatnonzero(added.any(axis=0))
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in (cells, *added[:, cells])], ["cell", "a", "b"])
+
+        total = np.zeros((2, 2 * FEATURES * _VALUES), np.int64)
+        for cell, *added in learnt.mapInArrow(run, "cell long, a long, b long").groupBy("cell").agg(F.sum("a"), F.sum("b")).collect():
+            total[:, cell] = added
+        return total
+
+    trees = boost(sums)
+
+    def levels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = zip(*_likeliest(tuple(c.to_pylist() for c in batch.columns), trees))
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in found], ["level", "right", "n"])
+
+    counted = judged.mapInArrow(levels, "level long, right long, n long").groupBy("level").agg(F.sum("right"), F.sum("n"))
+    return PersonalDataModel(trees, _threshold([tuple(r) for r in counted.collect()]))
 
 
 def find(docs: DataFrame, model: PersonalDataModel) -> DataFrame:
