@@ -175,6 +175,19 @@ def test_a_batch_adds_one_file_per_bucket_to_the_accepted_log(spark, small_dir):
     assert len(glob.glob(f"{state}/accepted/batch_id=0/bucket=*/*.parquet")) == 4
 
 
+def test_a_batch_costs_no_more_jobs_the_more_batches_came_before(spark):
+    made_up = [F.lit(None).cast(f.dataType).alias(f.name) for f in LANDING if f.name != "transaction_id"]
+    landed = spark.range(500).select(F.col("id").cast("string").alias("transaction_id"), *made_up)
+    state, jobs = tempfile.mkdtemp(prefix="accepted-"), []
+    for batch_id in range(5):
+        spark.sparkContext.setJobGroup(f"{state}-{batch_id}", "a batch")
+        landing.accept_batch(landed.withColumn("transaction_id", F.concat("transaction_id", F.lit(f"-{batch_id}"))), state, batch_id)
+        jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"{state}-{batch_id}")))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert jobs[4] <= jobs[1]
+    assert landing.read_accepted(spark, state).count() == 5 * 500
+
+
 def test_totals_keep_their_state_in_the_parts_asked_for(spark, small_dir):
     folder, state = tempfile.mkdtemp(prefix="landing-"), tempfile.mkdtemp(prefix="totals-")
     load_table(spark, small_dir, "txn_landing").limit(50).write.mode("overwrite").json(folder)
