@@ -53,6 +53,31 @@ def _landing(spark, rows):
     return spark.createDataFrame([Row(**dict(base, **r)) for r in rows], LANDING)
 
 
+def test_file_audit_of_odd_rows(spark):
+    import datetime as dt
+
+    # made-up rows: an id in three files, one twice in a file, rows without an id, a
+    # file that only re-sends, two files of one time, and rows without a file name or time
+    first, later = dt.datetime(2025, 8, 1), dt.datetime(2025, 8, 2)
+    landed = [("b", "x", first), ("b", "x", first), ("b", "y", later), ("b", None, first), ("a", "y", first), ("c", "x", later), ("c", "y", later),
+              (None, "x", None), (None, "z", later), (None, None, later), ("d", "z", None), ("e", "z", later), ("e", None, later), ("e", None, later)]
+    rows = [dict(file_name=f, transaction_id=i, landed_at=t, ts=None if i == "y" else "2025-07-01 10:00:00.") for f, i, t in landed]
+    assert set(rows_of_spark(qa.landing_file_audit(_landing(spark, rows)))) == {
+        ("a", first, 1, 1, 0, 0, 1),
+        ("b", first, 4, 2, 1, 1, 1),
+        ("c", later, 2, 2, 0, 2, 1),
+        ("d", None, 1, 1, 0, 0, 0),
+        ("e", later, 3, 1, 1, 1, 0),
+        (None, later, 3, 2, 0, 0, 0),
+    }
+
+
+def test_file_audit_finds_re_sent_ids_without_joining_them_back(spark, small_dir):
+    plan = jobs.landing_file_audit(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join " in line]
+    assert len(joins) == 2 and not any("transaction_id" in line for line in joins)
+
+
 def test_bin_check_is_exact_not_by_prefix(spark):
     import datetime as dt
 
